@@ -92,3 +92,53 @@ def approx_distinct_cities(obs: DataFrame, rsd: float = 0.01) -> DataFrame:
     cost does not grow with the number of cities the way an exact distinct does.
     """
     return obs.agg(F.approx_count_distinct("city_name", rsd).cast("double").alias("cities"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what the queries above return with their default parameters.
+
+def _exact_avg_sql(c: str) -> str:
+    return f"CAST(SUM(CAST({c} AS DECIMAL(18,6))) AS DOUBLE) / NULLIF(COUNT({c}), 0)"
+
+
+WEATHER_ANALYTICS_SQL = f"""
+SELECT city_name, country,
+       {_exact_avg_sql('temperature')} AS avg_temperature,
+       MIN(temperature) AS min_temperature,
+       MAX(temperature) AS max_temperature,
+       {_exact_avg_sql('humidity')} AS avg_humidity,
+       {_exact_avg_sql('pressure')} AS avg_pressure,
+       {_exact_avg_sql('windspeed')} AS avg_windspeed,
+       COUNT(*) AS record_count,
+       MIN("timestamp") AS first_record,
+       MAX("timestamp") AS last_record
+FROM weather_data
+GROUP BY city_name, country
+"""
+
+DISTINCT_CITIES_SQL = """
+SELECT DISTINCT city_name FROM weather_data ORDER BY city_name
+"""
+
+LATEST_BY_CITY_SQL = """
+SELECT city_name, country, latitude, longitude, temperature, feels_like, humidity, pressure,
+       windspeed, winddirection, visibility, uv_index, cloud_cover, weather_description,
+       "timestamp", timestamp_utc
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY city_name
+                               ORDER BY timestamp_utc DESC NULLS FIRST, id DESC) AS rn
+  FROM weather_data
+) WHERE rn = 1
+"""
+
+LATEST_SUMMARY_SQL = f"""
+SELECT COUNT(*) AS total_cities,
+       {_exact_avg_sql('temperature')} AS avg_temperature,
+       MIN(temperature) AS min_temperature,
+       MAX(temperature) AS max_temperature,
+       {_exact_avg_sql('humidity')} AS avg_humidity,
+       {_exact_avg_sql('pressure')} AS avg_pressure,
+       MIN(timestamp_utc) AS earliest_data_utc,
+       MAX(timestamp_utc) AS latest_data_utc
+FROM ({LATEST_BY_CITY_SQL}) latest
+"""

@@ -144,3 +144,78 @@ def gauge_humidity(obs: DataFrame, city: str) -> DataFrame:
 def weather_analytics_range(obs, start, end, cities=None) -> DataFrame:
     """The per-city analytics restricted to the time range and selection."""
     return weather_analytics(_selected(obs, start, end, cities))
+
+
+# Reference SQL (DuckDB) for the dashboard queries with their defaults: the
+# range 2025-06-23T12:00Z to 2025-06-30T18:00Z and an empty city selection.
+
+_IN_RANGE = ("timestamp_utc BETWEEN TIMESTAMPTZ '2025-06-23 12:00:00+00' "
+             "AND TIMESTAMPTZ '2025-06-30 18:00:00+00'")
+
+FILTER_TIME_RANGE_SQL = f"""
+SELECT id, city_name, timestamp_utc FROM weather_data WHERE {_IN_RANGE}
+"""
+
+FILTER_TRAILING_SQL = """
+SELECT id, timestamp_utc FROM weather_data
+WHERE timestamp_utc >= TIMESTAMPTZ '2025-06-29 12:00:00+00'
+"""
+
+FILTER_CITIES_SQL = """
+SELECT id, city_name FROM weather_data
+"""
+
+TEMPERATURE_SERIES_SQL = f"""
+SELECT timestamp_utc AS "time", temperature AS value, city_name AS metric
+FROM weather_data WHERE {_IN_RANGE} ORDER BY "time"
+"""
+
+HUMIDITY_SERIES_SQL = f"""
+SELECT timestamp_utc AS "time", humidity AS value, city_name AS metric
+FROM weather_data WHERE {_IN_RANGE} AND humidity IS NOT NULL ORDER BY "time"
+"""
+
+LATEST_CONDITIONS_SQL = """
+SELECT city_name AS city,
+       CAST(ROUND(CAST(CAST(temperature AS VARCHAR) AS DECIMAL(38,10)), 1) AS DOUBLE) AS temp,
+       humidity,
+       CAST(ROUND(CAST(CAST(windspeed AS VARCHAR) AS DECIMAL(38,10)), 1) AS DOUBLE) AS wind,
+       weather_description AS condition,
+       timestamp_utc AS last_update
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY city_name
+                               ORDER BY timestamp_utc DESC NULLS FIRST, id DESC) AS rn
+  FROM weather_data
+) WHERE rn = 1
+ORDER BY city
+"""
+
+TOP_TEMPERATURES_SQL = f"""
+SELECT city_name, MAX(temperature) AS value
+FROM weather_data WHERE {_IN_RANGE}
+GROUP BY city_name
+ORDER BY value DESC NULLS FIRST, city_name
+LIMIT 10
+"""
+
+GAUGE_HUMIDITY_SQL = """
+SELECT humidity FROM weather_data
+WHERE city_name = 'Velmaris Harbor'
+ORDER BY timestamp_utc DESC NULLS FIRST, id DESC
+LIMIT 1
+"""
+
+WEATHER_ANALYTICS_RANGE_SQL = f"""
+SELECT city_name, country,
+       CAST(SUM(CAST(temperature AS DECIMAL(18,6))) AS DOUBLE) / NULLIF(COUNT(temperature), 0) AS avg_temperature,
+       MIN(temperature) AS min_temperature,
+       MAX(temperature) AS max_temperature,
+       CAST(SUM(CAST(humidity AS DECIMAL(18,6))) AS DOUBLE) / NULLIF(COUNT(humidity), 0) AS avg_humidity,
+       CAST(SUM(CAST(pressure AS DECIMAL(18,6))) AS DOUBLE) / NULLIF(COUNT(pressure), 0) AS avg_pressure,
+       CAST(SUM(CAST(windspeed AS DECIMAL(18,6))) AS DOUBLE) / NULLIF(COUNT(windspeed), 0) AS avg_windspeed,
+       COUNT(*) AS record_count,
+       MIN("timestamp") AS first_record,
+       MAX("timestamp") AS last_record
+FROM weather_data WHERE {_IN_RANGE}
+GROUP BY city_name, country
+"""

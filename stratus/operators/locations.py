@@ -118,3 +118,56 @@ def fill_load_defaults(df: DataFrame, as_of: dt.datetime) -> DataFrame:
     if "created_at" not in df.columns:
         fills["created_at"] = F.lit(as_of.replace(tzinfo=None)).cast("timestamp_ntz")
     return df.withColumns(fills) if fills else df
+
+
+# Reference SQL (DuckDB) for the location queries.
+
+_KEY_SQL = "replace(lower(city_name), ' ', '_')"
+
+LOCATION_KEYS_SQL = f"""
+SELECT id, city_name, {_KEY_SQL} AS city_key FROM cities_config
+"""
+
+ACTIVE_LOCATIONS_SQL = f"""
+SELECT city_key, id, city_name, country, latitude, longitude, timezone FROM (
+  SELECT {_KEY_SQL} AS city_key, *,
+         row_number() OVER (PARTITION BY {_KEY_SQL} ORDER BY id DESC) AS rn
+  FROM cities_config WHERE is_active
+) WHERE rn = 1
+"""
+
+LOCATIONS_OR_DEFAULT_SQL = f"""
+WITH active AS ({ACTIVE_LOCATIONS_SQL})
+SELECT *, FALSE AS from_defaults FROM active
+UNION ALL
+SELECT {_KEY_SQL} AS city_key, CAST(NULL AS BIGINT) AS id, city_name, country, latitude,
+       longitude, timezone, TRUE AS from_defaults
+FROM default_locations WHERE NOT EXISTS (SELECT 1 FROM active)
+"""
+
+LOCATION_KEY_CONFLICTS_SQL = f"""
+SELECT {_KEY_SQL} AS city_key, COUNT(*) AS row_count,
+       COUNT(DISTINCT city_name) AS name_count, COUNT(DISTINCT country) AS country_count,
+       MAX(id) AS kept_id, list_sort(list(DISTINCT city_name)) AS names
+FROM cities_config WHERE is_active
+GROUP BY 1 HAVING COUNT(*) >= 2
+"""
+
+FILL_LOAD_DEFAULTS_SQL = """
+SELECT id, city_name, country, latitude, longitude, timezone, TRUE AS is_active,
+       TIMESTAMP '2025-06-30 12:00:00' AS created_at
+FROM cities_config
+"""
+
+FORECAST_REQUESTS_SQL = f"""
+WITH locs AS ({LOCATIONS_OR_DEFAULT_SQL})
+SELECT city_key,
+       '/v1/forecast?latitude=' || CAST(latitude AS VARCHAR) || '&longitude=' || CAST(longitude AS VARCHAR)
+       || '&current=temperature_2m,relative_humidity_2m,apparent_temperature,is_day,precipitation,'
+       || 'rain,showers,snowfall,weather_code,cloud_cover,pressure_msl,surface_pressure,'
+       || 'wind_speed_10m,wind_direction_10m,wind_gusts_10m&daily=sunrise,sunset,uv_index_max'
+       || '&timezone=' || timezone || '&forecast_days=1' AS path,
+       '/v1/forecast?latitude=' || CAST(latitude AS VARCHAR) || '&longitude=' || CAST(longitude AS VARCHAR)
+       || '&current_weather=true' AS basic_path
+FROM locs
+"""

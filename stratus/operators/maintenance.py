@@ -75,3 +75,41 @@ def dedupe_observations(obs: DataFrame) -> DataFrame:
         .select(*obs.columns)
     )
     return kept.unionByName(untimed)
+
+
+# Reference SQL (DuckDB) for the maintenance queries with their defaults.
+
+_OBS_COLUMNS = (
+    'id, city_name, country, latitude, longitude, temperature, feels_like, humidity, pressure, '
+    'windspeed, winddirection, visibility, uv_index, cloud_cover, weathercode, '
+    'weather_description, sunrise, sunset, timezone, "timestamp"'
+)
+
+DEDUPE_OBSERVATIONS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY city_name, country, timestamp_utc ORDER BY id) AS rn
+  FROM weather_data WHERE timestamp_utc IS NOT NULL
+) WHERE rn = 1
+UNION ALL
+SELECT * FROM weather_data WHERE timestamp_utc IS NULL
+"""
+
+BACKFILL_MISSING_UTC_SQL = """
+SELECT id, "timestamp",
+       COALESCE(timestamp_utc, ("timestamp" - INTERVAL '5 hours 30 minutes') AT TIME ZONE 'UTC')
+         AS timestamp_utc
+FROM weather_data
+"""
+
+UTC_MIGRATION_SQL = f"""
+SELECT {_OBS_COLUMNS},
+       ("timestamp" - INTERVAL '5 hours 30 minutes') AT TIME ZONE 'UTC' AS timestamp_utc,
+       created_at
+FROM weather_legacy
+"""
+
+RETENTION_CLEANUP_SQL = """
+SELECT COUNT_IF(COALESCE("timestamp" < TIMESTAMP '2025-05-31 12:00:00', FALSE)) AS deleted_count,
+       COUNT_IF(COALESCE("timestamp" IS NULL OR "timestamp" >= TIMESTAMP '2025-05-31 12:00:00', FALSE)) AS kept_count
+FROM weather_data
+"""

@@ -146,3 +146,103 @@ def quality_utc_consistency(obs: DataFrame) -> DataFrame:
         F.count_if(checked & (wall != F.col("timestamp"))).alias("inconsistent"),
         F.count_if(~known).alias("unknown_zone"),
     )
+
+
+# Reference SQL (DuckDB) for the checks with the run clock 2025-06-30T12:00Z.
+
+RECORDS_LAST_24H_SQL = """
+SELECT COUNT(*) AS records FROM weather_data
+WHERE timestamp_utc >= TIMESTAMPTZ '2025-06-29 12:00:00+00'
+"""
+
+QUALITY_TIMESTAMPS_SQL = """
+SELECT COUNT(*) AS total_records,
+       COUNT_IF(COALESCE(timestamp_utc > TIMESTAMPTZ '2025-06-30 12:00:00+00', FALSE)) AS future_records,
+       COUNT_IF(COALESCE(timestamp_utc < TIMESTAMPTZ '2025-06-23 12:00:00+00', FALSE)) AS old_records,
+       COUNT_IF(COALESCE(timestamp_utc > TIMESTAMPTZ '2025-06-30 12:00:00+00', FALSE)) = 0 AS passed
+FROM weather_data
+WHERE timestamp_utc >= TIMESTAMPTZ '2025-06-29 12:00:00+00'
+"""
+
+QUALITY_TEMPERATURE_SQL = """
+SELECT MIN(temperature) AS min_temperature,
+       MAX(temperature) AS max_temperature,
+       COUNT_IF(COALESCE(temperature < -50 OR temperature > 60, FALSE)) AS extreme_temperatures,
+       COUNT_IF(COALESCE(temperature < -50 OR temperature > 60, FALSE)) = 0 AS passed
+FROM weather_data
+WHERE timestamp_utc >= TIMESTAMPTZ '2025-06-30 11:00:00+00'
+"""
+
+QUALITY_REPORT_SQL = f"""
+SELECT '2025-06-30T12:00:00+00:00' AS "timestamp",
+       t.total_records AS utc_total_records,
+       t.future_records AS utc_future_records,
+       t.old_records AS utc_old_records,
+       t.passed AS utc_passed,
+       m.min_temperature AS temperature_min,
+       m.max_temperature AS temperature_max,
+       m.extreme_temperatures AS temperature_extremes,
+       m.passed AS temperature_passed,
+       CAST(CAST(t.passed AS INTEGER) + CAST(m.passed AS INTEGER) AS VARCHAR) || '/2' AS overall_score,
+       t.passed AND m.passed AS all_passed
+FROM ({QUALITY_TIMESTAMPS_SQL}) t, ({QUALITY_TEMPERATURE_SQL}) m
+"""
+
+HUMIDITY_BAND_SQL = """
+SELECT id, humidity,
+       CASE WHEN humidity IS NULL THEN NULL
+            WHEN humidity < 30 THEN 'blue'
+            WHEN humidity < 60 THEN 'green'
+            WHEN humidity < 80 THEN 'yellow'
+            ELSE 'red' END AS band
+FROM weather_data
+"""
+
+QUALITY_COMPLETENESS_SQL = """
+WITH active AS (
+  SELECT city_key, city_name, country FROM (
+    SELECT replace(lower(city_name), ' ', '_') AS city_key, *,
+           row_number() OVER (PARTITION BY replace(lower(city_name), ' ', '_') ORDER BY id DESC) AS rn
+    FROM cities_config WHERE is_active
+  ) WHERE rn = 1
+), recent AS (
+  SELECT city_name, country, COUNT(*) AS rows_24h,
+         COUNT_IF(COALESCE(temperature IS NULL, FALSE)) AS null_temperature,
+         COUNT_IF(COALESCE(humidity IS NULL, FALSE)) AS null_humidity,
+         COUNT_IF(COALESCE(pressure IS NULL, FALSE)) AS null_pressure,
+         COUNT_IF(COALESCE(windspeed IS NULL, FALSE)) AS null_windspeed
+  FROM weather_data WHERE timestamp_utc >= TIMESTAMPTZ '2025-06-29 12:00:00+00'
+  GROUP BY city_name, country
+)
+SELECT a.city_key, a.city_name, a.country,
+       COALESCE(r.rows_24h, 0) AS rows_24h,
+       COALESCE(r.null_temperature, 0) AS null_temperature,
+       COALESCE(r.null_humidity, 0) AS null_humidity,
+       COALESCE(r.null_pressure, 0) AS null_pressure,
+       COALESCE(r.null_windspeed, 0) AS null_windspeed
+FROM active a LEFT JOIN recent r ON a.city_name = r.city_name AND a.country = r.country
+"""
+
+DATA_FRESHNESS_SQL = """
+SELECT city_name, newest_utc,
+       CAST(FLOOR((epoch_us(TIMESTAMPTZ '2025-06-30 12:00:00+00') - epoch_us(newest_utc)) / 60000000.0) AS BIGINT)
+         AS age_minutes,
+       newest_utc IS NULL
+         OR FLOOR((epoch_us(TIMESTAMPTZ '2025-06-30 12:00:00+00') - epoch_us(newest_utc)) / 60000000.0) > 120
+         AS stale
+FROM (SELECT city_name, MAX(timestamp_utc) AS newest_utc FROM weather_data GROUP BY city_name)
+"""
+
+QUALITY_UTC_CONSISTENCY_SQL = """
+WITH z AS (SELECT DISTINCT name FROM pg_timezone_names()),
+rows AS (
+  SELECT w.*, z.name IS NOT NULL AS known FROM weather_data w LEFT JOIN z ON w.timezone = z.name
+)
+SELECT city_name, timezone, COUNT(*) AS rows,
+       COUNT_IF(COALESCE(known AND "timestamp" IS NOT NULL AND timestamp_utc IS NOT NULL, FALSE)) AS checked,
+       COUNT_IF(COALESCE(known AND "timestamp" IS NOT NULL AND timestamp_utc IS NOT NULL
+                AND timezone(CASE WHEN known THEN timezone ELSE 'UTC' END, timestamp_utc)
+                    <> "timestamp", FALSE)) AS inconsistent,
+       COUNT_IF(COALESCE(NOT known, FALSE)) AS unknown_zone
+FROM rows GROUP BY city_name, timezone
+"""

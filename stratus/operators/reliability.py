@@ -92,3 +92,49 @@ def approx_busy_locations(landing: DataFrame, threshold: float = 0.01, rsd: floa
     total = per_key.agg(F.sum("n")).scalar()
     shares = per_key.select("city_key", (F.col("n") / total).alias("share"))
     return shares.where(F.col("share") >= F.lit(0.9 * threshold))
+
+
+# Reference SQL (DuckDB) for the reliability queries with their defaults.
+
+_DISTINCT_FETCHES = """
+  SELECT DISTINCT response_id, batch_id, city_key, status, elapsed_ms, fetched_at FROM api_responses
+"""
+
+FETCH_RELIABILITY_SQL = f"""
+SELECT city_key, COUNT(*) AS requests,
+       COUNT_IF(COALESCE(status IS NULL OR status <> 200, FALSE)) AS failures,
+       COUNT_IF(COALESCE(status IS NULL OR status <> 200, FALSE)) / COUNT(*) AS error_rate,
+       AVG(elapsed_ms) AS avg_elapsed_ms, MAX(elapsed_ms) AS max_elapsed_ms
+FROM ({_DISTINCT_FETCHES}) GROUP BY city_key
+"""
+
+POLL_OUTAGES_SQL = f"""
+WITH per_batch AS (
+  SELECT city_key, batch_id, COUNT_IF(COALESCE(status = 200, FALSE)) = 0 AS failed, COUNT(*) AS requests
+  FROM ({_DISTINCT_FETCHES}) GROUP BY city_key, batch_id
+), runs AS (
+  SELECT *, row_number() OVER (PARTITION BY city_key ORDER BY batch_id)
+            - row_number() OVER (PARTITION BY city_key, failed ORDER BY batch_id) AS run
+  FROM per_batch
+)
+SELECT city_key, MIN(batch_id) AS first_batch_id, MAX(batch_id) AS last_batch_id,
+       COUNT(*) AS failed_batches, SUM(requests) AS failed_requests
+FROM runs WHERE failed GROUP BY city_key, run
+"""
+
+STALE_ACTIVE_LOCATIONS_SQL = """
+WITH active AS (
+  SELECT city_key, city_name FROM (
+    SELECT replace(lower(city_name), ' ', '_') AS city_key, *,
+           row_number() OVER (PARTITION BY replace(lower(city_name), ' ', '_') ORDER BY id DESC) AS rn
+    FROM cities_config WHERE is_active
+  ) WHERE rn = 1
+), ok AS (
+  SELECT city_key, MAX(fetched_at) AS last_ok FROM api_responses
+  WHERE status = 200 AND fetched_at <= TIMESTAMPTZ '2025-06-30 12:00:00+00'
+  GROUP BY city_key
+)
+SELECT a.city_key, a.city_name, ok.last_ok
+FROM active a LEFT JOIN ok ON a.city_key = ok.city_key
+WHERE ok.last_ok IS NULL OR ok.last_ok < TIMESTAMPTZ '2025-06-30 06:00:00+00'
+"""

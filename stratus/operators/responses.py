@@ -267,3 +267,274 @@ def daily_uv_index(attached: DataFrame) -> DataFrame:
     return attached.where(F.col("daily_state").isin("object", "missing")).select(
         "response_id", "uv_index", "uv_bad"
     )
+
+
+# Reference SQL (DuckDB) for the landing-table queries, run clock 2025-06-30T12:00Z.
+# One chain of common table expressions decodes every distinct response; the
+# queries select from it.
+
+_NUMBER_KINDS = "('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')"
+_WRONG_KINDS = "('VARCHAR', 'BOOLEAN', 'OBJECT', 'ARRAY')"
+_OFFSET = r"(Z|[+-]\d{2}:\d{2})$"
+_OBS_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?$"
+_SUN_TIME = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?)?$"
+_LOCAL_FORMATS = "['%Y-%m-%dT%H:%M', '%Y-%m-%dT%H:%M:%S', '%Y-%m-%dT%H:%M:%S.%f']"
+
+
+def _state_sql(path: str) -> str:
+    k = f"json_type(j, '{path}')"
+    return (f"CASE WHEN ok THEN CASE WHEN {k} IS NULL THEN 'missing' WHEN {k} = 'OBJECT' "
+            f"THEN 'object' WHEN {k} = 'NULL' THEN 'null' ELSE 'other' END END")
+
+
+def _local_sql(text: str) -> str:
+    cut = f"regexp_replace({text}, '(\\.\\d{{6}})\\d+', '\\1')"
+    local = f"replace(regexp_replace({cut}, '{_OFFSET}', ''), ' ', 'T')"
+    return f"CASE WHEN length({local}) = 10 THEN {local} || 'T00:00' ELSE {local} END"
+
+
+def _sun_sql(name: str) -> str:
+    kind = f"json_type(j, '$.daily.{name}')"
+    first = (f"CASE WHEN json_type(j, '$.daily.{name}[0]') = 'VARCHAR' "
+             f"THEN json_extract_string(j, '$.daily.{name}[0]') END")
+    return f"""
+    {kind} AS k_{name},
+    CASE WHEN {kind} = 'ARRAY' THEN json_array_length(j, '$.daily.{name}') END AS n_{name},
+    CASE WHEN regexp_full_match({first}, '{_SUN_TIME}')
+         THEN try_strptime({_local_sql(first)}, {_LOCAL_FORMATS}) END AS t_{name}"""
+
+
+_MEASURES_SQL = ",\n".join(
+    f"    json_type(j, '$.current.{key}') AS k_{out},\n"
+    f"    CASE WHEN json_type(j, '$.current.{key}') IN {_NUMBER_KINDS} "
+    f"THEN CAST(json_extract(j, '$.current.{key}') AS DOUBLE) END AS v_{out}"
+    for out, key in CURRENT_MEASURES.items()
+)
+
+def _describe_sql(code: str, shown: str) -> str:
+    from stratus.functions.codes import WEATHER_CODES
+
+    cases = " ".join(f"WHEN {c} THEN '{t}'" for c, t in WEATHER_CODES.items())
+    return f"CASE {code} {cases} ELSE 'Unknown (' || COALESCE({shown}, 'None') || ')' END"
+
+
+_TIME_TEXT = "CASE WHEN json_type(j, '$.current.time') = 'VARCHAR' THEN json_extract_string(j, '$.current.time') END"
+
+DECODED_RESPONSES_CTE = f"""
+resp AS (
+  SELECT DISTINCT response_id, batch_id, city_key, status, body FROM api_responses
+), parsed AS (
+  SELECT response_id, batch_id, city_key, status,
+         CASE WHEN status = 200 AND json_valid(body) THEN
+              CASE WHEN json_type(body) = 'OBJECT' THEN body END END AS j
+  FROM resp
+), classified AS (
+  SELECT *, j IS NOT NULL AS ok,
+         {_state_sql('$.current').replace('WHEN ok', 'WHEN j IS NOT NULL')} AS current_state,
+         {_state_sql('$.daily').replace('WHEN ok', 'WHEN j IS NOT NULL')} AS daily_state
+  FROM parsed
+), active AS (
+  SELECT city_key, id, city_name, country, latitude, longitude, timezone FROM (
+    SELECT replace(lower(city_name), ' ', '_') AS city_key, *,
+           row_number() OVER (PARTITION BY replace(lower(city_name), ' ', '_') ORDER BY id DESC) AS rn
+    FROM cities_config WHERE is_active
+  ) WHERE rn = 1
+), locs AS (
+  SELECT * FROM active
+  UNION ALL
+  SELECT replace(lower(city_name), ' ', '_'), CAST(NULL AS BIGINT), city_name, country, latitude,
+         longitude, timezone
+  FROM default_locations WHERE NOT EXISTS (SELECT 1 FROM active)
+), attached AS (
+  SELECT c.*, l.city_name, l.country, l.latitude, l.longitude, l.timezone
+  FROM classified c JOIN locs l ON c.city_key = l.city_key
+  WHERE c.ok
+), fields AS (
+  SELECT *,
+{_MEASURES_SQL},
+    json_type(j, '$.current.weather_code') AS k_code,
+    json_extract(j, '$.current.weather_code') AS v_code,
+    {_sun_sql('sunrise')},
+    {_sun_sql('sunset')},
+    json_type(j, '$.daily.uv_index_max') AS k_uv,
+    CASE WHEN json_type(j, '$.daily.uv_index_max') = 'ARRAY'
+         THEN json_array_length(j, '$.daily.uv_index_max') END AS n_uv,
+    json_type(j, '$.daily.uv_index_max[0]') AS k_uv0,
+    CASE WHEN json_type(j, '$.daily.uv_index_max[0]') IN {_NUMBER_KINDS}
+         THEN CAST(json_extract(j, '$.daily.uv_index_max[0]') AS DOUBLE) END AS v_uv0,
+    {_TIME_TEXT} AS time_text
+  FROM attached
+), clocked AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(time_text, '{_OBS_TIME}')
+         THEN try_strptime({_local_sql('time_text')}, {_LOCAL_FORMATS}) END AS t_local,
+    regexp_extract(time_text, '{_OFFSET}') AS t_offset
+  FROM fields
+), decoded AS (
+  SELECT response_id, batch_id, city_key, city_name, country, latitude, longitude, timezone,
+    current_state, daily_state,
+    v_temperature AS temperature, v_feels_like AS feels_like,
+    CAST(ROUND(v_humidity) AS INTEGER) AS humidity, v_pressure AS pressure,
+    v_windspeed AS windspeed, v_winddirection AS winddirection,
+    CAST(NULL AS DOUBLE) AS visibility,
+    CASE WHEN k_uv = 'ARRAY' AND n_uv > 0 THEN v_uv0 END AS uv_index,
+    CAST(ROUND(v_cloud_cover) AS INTEGER) AS cloud_cover,
+    CASE WHEN current_state <> 'object' OR k_code IS NULL THEN 0
+         WHEN k_code IN {_NUMBER_KINDS} THEN CAST(ROUND(CAST(v_code AS DOUBLE)) AS INTEGER) END
+      AS weathercode,
+    CASE WHEN k_code = 'VARCHAR' THEN json_extract_string(j, '$.current.weather_code') END AS code_text,
+    CASE WHEN k_sunrise = 'ARRAY' AND n_sunrise > 0 THEN strftime(t_sunrise, '%H:%M:%S') END AS sunrise,
+    CASE WHEN k_sunset = 'ARRAY' AND n_sunset > 0 THEN strftime(t_sunset, '%H:%M:%S') END AS sunset,
+    CASE WHEN k_sunrise = 'ARRAY' AND n_sunrise > 0 THEN t_sunrise IS NULL
+         WHEN k_sunrise IN ('VARCHAR', 'BOOLEAN', 'OBJECT', 'BIGINT', 'UBIGINT', 'DOUBLE') THEN TRUE
+         ELSE FALSE END AS sunrise_bad,
+    CASE WHEN k_sunset = 'ARRAY' AND n_sunset > 0 THEN t_sunset IS NULL
+         WHEN k_sunset IN ('VARCHAR', 'BOOLEAN', 'OBJECT', 'BIGINT', 'UBIGINT', 'DOUBLE') THEN TRUE
+         ELSE FALSE END AS sunset_bad,
+    CASE WHEN k_uv IS NULL THEN FALSE WHEN k_uv = 'ARRAY' AND n_uv > 0 THEN FALSE ELSE TRUE END
+      AS uv_bad,
+    t_local, t_offset,
+    COALESCE(k_temperature IN {_WRONG_KINDS}, FALSE) OR COALESCE(k_feels_like IN {_WRONG_KINDS}, FALSE)
+    OR COALESCE(k_humidity IN {_WRONG_KINDS}, FALSE) OR COALESCE(k_pressure IN {_WRONG_KINDS}, FALSE)
+    OR COALESCE(k_windspeed IN {_WRONG_KINDS}, FALSE) OR COALESCE(k_winddirection IN {_WRONG_KINDS}, FALSE)
+    OR COALESCE(k_cloud_cover IN {_WRONG_KINDS}, FALSE) OR COALESCE(k_code IN {_WRONG_KINDS}, FALSE)
+    OR (k_uv = 'ARRAY' AND n_uv > 0 AND COALESCE(k_uv0 IN {_WRONG_KINDS}, FALSE)) AS type_error
+  FROM clocked
+), timed AS (
+  SELECT *,
+    t_local - INTERVAL 1 MINUTE * (CASE WHEN t_offset = '' OR t_offset = 'Z' THEN 0
+         ELSE (CASE WHEN substr(t_offset, 1, 1) = '-' THEN -1 ELSE 1 END)
+              * (CAST(substr(t_offset, 2, 2) AS INTEGER) * 60 + CAST(substr(t_offset, 5, 2) AS INTEGER))
+         END) AS t_utc_wall
+  FROM decoded
+), records AS (
+  SELECT *,
+    COALESCE(t_utc_wall, TIMESTAMP '2025-06-30 12:00:00') AS "timestamp",
+    COALESCE(t_utc_wall, TIMESTAMP '2025-06-30 12:00:00') AT TIME ZONE 'UTC' AS timestamp_utc,
+    CASE WHEN t_utc_wall IS NULL THEN 'run_clock' WHEN t_offset <> '' THEN 'offset' ELSE 'naive' END
+      AS time_source,
+    {_describe_sql('weathercode', "COALESCE(code_text, CAST(weathercode AS VARCHAR))")} AS weather_description,
+    CASE WHEN current_state NOT IN ('object', 'missing') THEN 'current_null'
+         WHEN daily_state NOT IN ('object', 'missing') THEN 'daily_null'
+         WHEN sunrise_bad THEN 'bad_sunrise'
+         WHEN sunset_bad THEN 'bad_sunset'
+         WHEN uv_bad THEN 'bad_uv_index' END AS reject_reason
+  FROM timed
+), validated AS (
+  SELECT *,
+    CASE WHEN type_error THEN 'type_error'
+         WHEN city_name IS NULL OR country IS NULL OR latitude IS NULL OR longitude IS NULL
+           THEN 'missing_required'
+         WHEN COALESCE(length(city_name) > 100, FALSE) OR COALESCE(length(country) > 100, FALSE)
+              OR COALESCE(length(timezone) > 50, FALSE) THEN 'too_long' END AS load_reason
+  FROM records WHERE reject_reason IS NULL
+)"""
+
+_RECORD_SELECT = """response_id, batch_id, city_name, country, latitude, longitude, temperature,
+       feels_like, humidity, pressure, windspeed, winddirection, visibility, uv_index, cloud_cover,
+       weathercode, weather_description, sunrise, sunset, timezone, "timestamp", timestamp_utc"""
+
+PARSE_RESPONSES_SQL = f"""
+WITH {DECODED_RESPONSES_CTE}
+SELECT response_id, batch_id, city_key, status, ok, current_state, daily_state FROM classified
+"""
+
+ATTACH_LOCATION_SQL = f"""
+WITH {DECODED_RESPONSES_CTE}
+SELECT response_id, batch_id, city_key, city_name, country, latitude, longitude, timezone FROM attached
+"""
+
+TRANSFORM_OBSERVATIONS_SQL = f"""
+WITH {DECODED_RESPONSES_CTE}
+SELECT {_RECORD_SELECT}, type_error FROM records WHERE reject_reason IS NULL
+"""
+
+TRANSFORM_REJECTS_SQL = f"""
+WITH {DECODED_RESPONSES_CTE}
+SELECT response_id, batch_id, city_key, reject_reason AS reason FROM records
+WHERE reject_reason IS NOT NULL
+"""
+
+DESCRIBE_WEATHER_CODE_SQL = f"""
+WITH {DECODED_RESPONSES_CTE}
+SELECT response_id, weathercode, weather_description FROM records
+WHERE current_state IN ('object', 'missing')
+"""
+
+SUN_TIMES_SQL = f"""
+WITH {DECODED_RESPONSES_CTE}
+SELECT response_id, sunrise, sunset, sunrise_bad, sunset_bad FROM records
+WHERE daily_state IN ('object', 'missing')
+"""
+
+OBSERVATION_TIMESTAMPS_SQL = f"""
+WITH {DECODED_RESPONSES_CTE}
+SELECT response_id, "timestamp", timestamp_utc, time_source AS source FROM records
+WHERE current_state IN ('object', 'missing')
+"""
+
+DAILY_UV_INDEX_SQL = f"""
+WITH {DECODED_RESPONSES_CTE}
+SELECT response_id, uv_index, uv_bad FROM records WHERE daily_state IN ('object', 'missing')
+"""
+
+LOAD_OBSERVATIONS_SQL = f"""
+WITH {DECODED_RESPONSES_CTE}
+SELECT response_id AS id, {_RECORD_SELECT}, TIMESTAMP '2025-06-30 12:00:00' AS created_at
+FROM validated WHERE load_reason IS NULL
+"""
+
+LOAD_COUNTS_SQL = f"""
+WITH {DECODED_RESPONSES_CTE}, per_batch AS (
+  SELECT batch_id, COUNT_IF(COALESCE(load_reason IS NULL, FALSE)) AS loaded_records,
+         COUNT_IF(COALESCE(load_reason IS NOT NULL, FALSE)) AS failed_records, COUNT(*) AS total_records
+  FROM validated GROUP BY batch_id
+)
+SELECT b.batch_id, COALESCE(p.loaded_records, 0) AS loaded_records,
+       COALESCE(p.failed_records, 0) AS failed_records, COALESCE(p.total_records, 0) AS total_records
+FROM (SELECT DISTINCT batch_id FROM api_responses) b LEFT JOIN per_batch p ON b.batch_id = p.batch_id
+"""
+
+_STAGES_CTE = f"""{DECODED_RESPONSES_CTE}, stages AS (
+  SELECT c.response_id, c.batch_id,
+    CASE WHEN NOT c.ok THEN 'fetch' WHEN a.response_id IS NULL THEN 'match'
+         WHEN r.reject_reason IS NOT NULL THEN 'transform'
+         WHEN v.load_reason IS NOT NULL THEN 'load' ELSE 'loaded' END AS stage,
+    CASE WHEN NOT c.ok THEN CASE WHEN c.status IS NULL THEN 'no_response'
+                                 WHEN c.status <> 200 THEN 'status_' || CAST(c.status AS VARCHAR)
+                                 ELSE 'invalid_json' END
+         WHEN a.response_id IS NULL THEN 'unknown_location'
+         WHEN r.reject_reason IS NOT NULL THEN r.reject_reason
+         ELSE v.load_reason END AS reason
+  FROM classified c
+  LEFT JOIN attached a ON c.response_id = a.response_id
+  LEFT JOIN records r ON c.response_id = r.response_id
+  LEFT JOIN validated v ON c.response_id = v.response_id
+)"""
+
+INGEST_RECONCILIATION_SQL = f"""
+WITH {_STAGES_CTE}
+SELECT batch_id, COUNT(*) AS responses,
+       COUNT_IF(COALESCE(stage = 'fetch', FALSE)) AS fetch_failures, COUNT_IF(COALESCE(stage = 'match', FALSE)) AS unmatched,
+       COUNT_IF(COALESCE(stage = 'transform', FALSE)) AS transform_rejects, COUNT_IF(COALESCE(stage = 'load', FALSE)) AS load_rejects,
+       COUNT_IF(COALESCE(stage = 'loaded', FALSE)) AS loaded
+FROM stages GROUP BY batch_id
+"""
+
+REJECT_SUMMARY_SQL = f"""
+WITH {_STAGES_CTE}
+SELECT batch_id, stage, reason, COUNT(*) AS count FROM stages
+WHERE stage <> 'loaded' GROUP BY batch_id, stage, reason
+"""
+
+CURRENT_FROM_LANDING_SQL = f"""
+WITH {DECODED_RESPONSES_CTE}, loaded AS (SELECT * FROM validated WHERE load_reason IS NULL)
+SELECT city_name, country, latitude, longitude, temperature, feels_like, humidity, pressure,
+       windspeed, winddirection, visibility, uv_index, cloud_cover, weather_description,
+       "timestamp", timestamp_utc
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY city_name
+                               ORDER BY timestamp_utc DESC NULLS FIRST, response_id DESC) AS rn
+  FROM loaded
+) WHERE rn = 1
+"""
