@@ -27,7 +27,7 @@ from stratus.operators.responses import (
     transform_observations,
 )
 from stratus.schemas import LOADED_OBSERVATION_DDL, struct_of
-from stratus.session import as_of_utc, pin_utc
+from stratus.session import as_of_utc, pin_utc, spread
 
 QUARANTINE_DDL = (
     "response_id BIGINT, batch_id BIGINT, reason STRING, city_name STRING, country STRING, "
@@ -99,7 +99,7 @@ def already_stored(spark: SparkSession, paths: IngestPaths, batch_range=None) ->
 def new_records(spark: SparkSession, landing: DataFrame, locations: DataFrame, as_of: dt.datetime,
                 paths: IngestPaths | None) -> DataFrame:
     """Validated records of the landed responses not yet stored under ``paths``."""
-    decoded = distinct_responses(decode_responses(landing, as_of))
+    decoded = distinct_responses(decode_responses(spread(landing), as_of))
     if paths is not None:
         lo, hi = landing.agg(F.min("batch_id"), F.max("batch_id")).first()
         if lo is not None:

@@ -32,7 +32,7 @@ from stratus.functions.text import shortest_decimal_text
 from stratus.functions.time import local_to_utc
 from stratus.plans.hourly import run_hourly_ingest
 from stratus.schemas import LEGACY_OBSERVATION_DDL, OBSERVATION_DDL, column_names
-from stratus.session import DEFAULT_AS_OF, pin_utc, run_folder
+from stratus.session import DEFAULT_AS_OF, pin_utc, run_folder, spread
 from stratus.sources.tables import read_table, stream_table
 from stratus.sources.versioned import read_current
 
@@ -63,7 +63,7 @@ def _locations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
     pin_utc(spark)
-    return responses.decode_responses(read_table(spark, tables_dir, "api_responses"), AS_OF)
+    return responses.decode_responses(spread(read_table(spark, tables_dir, "api_responses")), AS_OF)
 
 
 def _attached(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from stratus.operators.responses import (
 )
 from stratus.plans.hourly import QUARANTINE_DDL
 from stratus.schemas import LOADED_OBSERVATION_DDL, struct_of
-from stratus.session import as_of_utc, pin_utc
+from stratus.session import as_of_utc, pin_utc, spread
 from stratus.operators.analytics import LATEST_COLUMNS, latest_by_city
 from stratus.sources.versioned import committed_versions, read_latest_before, write_version
 from stratus.streaming.epochs import epoch_folder, read_epochs, write_epoch
@@ -86,7 +86,7 @@ def start_incremental_ingest(spark: SparkSession, landing_stream: DataFrame, loc
             .where((F.col("epoch") != epoch_id) & F.col("batch_id").between(*bounds))
             .select("response_id")
         )
-        decoded = distinct_responses(decode_responses(batch, t)).join(
+        decoded = distinct_responses(decode_responses(spread(batch), t)).join(
             earlier, "response_id", "left_anti")
         validated = validate_records(transform_observations(attach_location(decoded, locations)))
         validated = validated.persist()
