@@ -21,10 +21,8 @@ WEATHER_CODES = {
 
 def code_map() -> Column:
     """The code dictionary as a literal MAP<INT, STRING> expression."""
-    pairs = []
-    for code, text in WEATHER_CODES.items():
-        pairs += [F.lit(code), F.lit(text)]
-    return F.create_map(*pairs)
+    pairs = ", ".join(f"{code}, '{text}'" for code, text in WEATHER_CODES.items())
+    return F.expr(f"map({pairs})")
 
 
 def describe_code(code: Column, shown: Column | None = None) -> Column:

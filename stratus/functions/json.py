@@ -32,13 +32,38 @@ def is_object(value: Column) -> Column:
                       F.lit(False))
 
 
-def json_kind(value: Column) -> Column:
+def json_kind_sql(x: str) -> str:
+    """SQL text of :func:`json_kind` for the SQL expression ``x``."""
+    return (
+        f"CASE WHEN {x} IS NULL THEN CAST(NULL AS STRING) "
+        f"WHEN is_variant_null({x}) THEN 'null' "
+        f"WHEN try_variant_get({x}, '$', 'struct<probe: variant>') IS NOT NULL THEN 'object' "
+        f"WHEN startswith(schema_of_variant({x}), 'ARRAY') THEN 'array' "
+        f"WHEN schema_of_variant({x}) = 'STRING' THEN 'string' "
+        f"WHEN schema_of_variant({x}) = 'BOOLEAN' THEN 'boolean' "
+        f"ELSE 'number' END"
+    )
+
+
+def section_state_sql(x: str) -> str:
+    """SQL text of :func:`section_state` for the SQL expression ``x``."""
+    return (
+        f"CASE WHEN {x} IS NULL THEN 'missing' WHEN is_variant_null({x}) THEN 'null' "
+        f"WHEN try_variant_get({x}, '$', 'struct<probe: variant>') IS NOT NULL THEN 'object' "
+        f"ELSE 'other' END"
+    )
+
+
+def json_kind(value: Column | str) -> Column:
     """JSON type of a VARIANT value.
 
     One of 'object', 'array', 'string', 'number', 'boolean' or 'null'; SQL NULL
     when the value itself is missing. Objects are recognised without walking
-    them; the schema of other values is a short type name.
+    them; the schema of other values is a short type name. ``value`` may be a
+    column name, which builds the expression in one step.
     """
+    if isinstance(value, str):
+        return F.expr(json_kind_sql(f"`{value}`"))
     schema = F.schema_of_variant(value)
     return (
         F.when(value.isNull(), F.lit(None).cast("string"))
@@ -51,8 +76,10 @@ def json_kind(value: Column) -> Column:
     )
 
 
-def section_state(value: Column) -> Column:
+def section_state(value: Column | str) -> Column:
     """State of a top-level section: 'object', 'missing', 'null' or 'other'."""
+    if isinstance(value, str):
+        return F.expr(section_state_sql(f"`{value}`"))
     kind = json_kind(value)
     return (
         F.when(kind.isNull(), F.lit("missing"))

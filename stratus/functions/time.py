@@ -33,50 +33,43 @@ KNOWN_ZONES = tuple(sorted(zoneinfo.available_timezones()))
 _ZONED_FORMAT = "yyyy-MM-dd'T'HH:mm[:ss][.SSSSSS][XXX]"
 _LOCAL_FORMAT = "yyyy-MM-dd'T'HH:mm[:ss][.SSSSSS]"
 _OFFSET_SUFFIX = r"(Z|[+-]\d{2}:\d{2})$"
+# The same patterns written as SQL string literals (backslashes doubled).
+_OFFSET_SUFFIX_SQL = _OFFSET_SUFFIX.replace("\\", "\\\\")
+_SUN_PATTERN_SQL = SUN_TIME_PATTERN.replace("\\", "\\\\")
+_OBS_PATTERN_SQL = OBSERVATION_TIME_PATTERN.replace("\\", "\\\\")
 
 
-def _micro_fraction(text: Column) -> Column:
-    """Cut a fraction of more than six digits to microseconds, as the source's parser does."""
-    return F.regexp_replace(text, r"(\.\d{6})\d+", "$1")
-
-
-def observation_clock(time_text: Column, as_of: dt.datetime) -> tuple[Column, Column, Column]:
-    """Observation time as (timestamp, timestamp_utc, source).
+def observation_clock_sql(time_text: str, as_of: dt.datetime) -> dict[str, str]:
+    """SQL text of the observation clock of ``time_text``: instant, timestamp, timestamp_utc, source.
 
     With an offset the UTC instant is the true one and ``timestamp`` is its UTC
     wall clock (source 'offset'). Without one both columns hold the written
     digits, read as UTC (source 'naive'). A missing, empty or unparsable text,
     or one without 'T', falls back to the run clock (source 'run_clock').
     The text must match the accepted form exactly; ``try_to_timestamp`` then
-    rejects impossible dates and times.
-    """
-    text = _micro_fraction(time_text)
-    instant = F.when(time_text.rlike(OBSERVATION_TIME_PATTERN),
-                     F.try_to_timestamp(text, F.lit(_ZONED_FORMAT)))
-    run_wall = F.lit(as_of.replace(tzinfo=None)).cast("timestamp_ntz")
-    run_instant = F.lit(as_of).cast("timestamp")
-    timestamp_utc = F.coalesce(instant, run_instant)
-    timestamp = F.coalesce(instant.cast("timestamp_ntz"), run_wall)
-    source = (
-        F.when(instant.isNull(), F.lit("run_clock"))
-        .when(time_text.rlike(_OFFSET_SUFFIX), F.lit("offset"))
-        .otherwise(F.lit("naive"))
-    )
-    return timestamp, timestamp_utc, source
-
-
-def sun_clock(text: Column) -> tuple[Column, Column]:
-    """Local clock time 'HH:MM:SS' of an ISO date-time text, and whether it is unparsable.
-
-    The written digits are kept and any offset is ignored; a bare date is
-    midnight. Returns (clock, bad): a NULL text gives (NULL, TRUE), since the
-    caller only passes the first element of a non-empty list.
+    rejects impossible dates and times. ``timestamp``, ``timestamp_utc`` and
+    ``source`` refer to the parsed instant by the name ``_instant``.
     """
-    local = F.regexp_replace(F.regexp_replace(_micro_fraction(text), _OFFSET_SUFFIX, ""), " ", "T")
-    local = F.when(F.length(local) == 10, F.concat(local, F.lit("T00:00"))).otherwise(local)
-    wall = F.when(F.coalesce(text.rlike(SUN_TIME_PATTERN), F.lit(False)),
-                  F.try_to_timestamp(local, F.lit(_LOCAL_FORMAT)))
-    return F.date_format(wall, "HH:mm:ss"), wall.isNull()
+    cut = f"regexp_replace({time_text}, '(\\\\.\\\\d{{6}})\\\\d+', '$1')"
+    wall = as_of.astimezone(dt.timezone.utc).replace(tzinfo=None).isoformat(sep=" ")
+    return {
+        "_instant": (f"CASE WHEN {time_text} RLIKE '{_OBS_PATTERN_SQL}' "
+                     f"THEN try_to_timestamp({cut}, \"{_ZONED_FORMAT}\") END"),
+        "timestamp": f"coalesce(CAST(_instant AS TIMESTAMP_NTZ), TIMESTAMP_NTZ '{wall}')",
+        "timestamp_utc": f"coalesce(_instant, CAST(TIMESTAMP_NTZ '{wall}' AS TIMESTAMP))",
+        "source": (f"CASE WHEN _instant IS NULL THEN 'run_clock' "
+                   f"WHEN {time_text} RLIKE '{_OFFSET_SUFFIX_SQL}' THEN 'offset' ELSE 'naive' END"),
+    }
+
+
+def sun_clock_sql(text: str) -> tuple[str, str]:
+    """SQL text of :func:`sun_clock` for the SQL expression ``text``."""
+    cut = f"regexp_replace({text}, '(\\\\.\\\\d{{6}})\\\\d+', '$1')"
+    local = f"replace(regexp_replace({cut}, '{_OFFSET_SUFFIX_SQL}', ''), ' ', 'T')"
+    local = f"CASE WHEN length({local}) = 10 THEN concat({local}, 'T00:00') ELSE {local} END"
+    wall = (f"CASE WHEN coalesce({text} RLIKE '{_SUN_PATTERN_SQL}', false) "
+            f"THEN try_to_timestamp({local}, \"{_LOCAL_FORMAT}\") END")
+    return f"date_format({wall}, 'HH:mm:ss')", f"({wall}) IS NULL"
 
 
 def is_known_zone(zone: Column) -> Column:

@@ -11,22 +11,19 @@ travel through the shuffles that follow: de-duplication of landed copies by
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratus.functions.codes import describe_code
 from stratus.functions.json import (
     at,
     is_object,
     json_kind,
-    number_or_null,
     parse_body,
     section_state,
-    wrong_type,
 )
-from stratus.functions.time import observation_clock, sun_clock
+from stratus.functions.codes import WEATHER_CODES
+from stratus.functions.time import observation_clock_sql, sun_clock_sql
 
 # Measures read from the 'current' section: output column -> JSON key.
 CURRENT_MEASURES = {
@@ -67,10 +64,10 @@ def _kinds() -> list[Column]:
     """The JSON kind of every extracted value, each computed once."""
     names = ["_code", "_time"] + [f"_m_{o}" for o in CURRENT_MEASURES]
     names += [f"_l_{n}" for n in DAILY_LISTS] + [f"_f_{n}" for n in DAILY_LISTS]
-    cols = [json_kind(F.col(n)).alias(f"k{n}") for n in names]
-    cols += [F.when(json_kind(F.col(f"_l_{n}")) == "array",
-                    F.size(F.try_variant_get(F.col(f"_l_{n}"), "$", "array<variant>")))
-             .alias(f"n_{n}") for n in DAILY_LISTS]
+    cols = [json_kind(n).alias(f"k{n}") for n in names]
+    cols += [F.expr(f"CASE WHEN startswith(schema_of_variant(_l_{n}), 'ARRAY') "
+                    f"THEN size(try_variant_get(_l_{n}, '$', 'array<variant>')) END").alias(f"n_{n}")
+             for n in DAILY_LISTS]
     return cols
 
 
@@ -80,42 +77,71 @@ def _sun(name: str) -> tuple[Column, Column]:
     Missing, null or an empty list gives (NULL, FALSE). A null or unparsable
     first element, or a non-empty value that is not a list, gives (NULL, TRUE).
     """
-    kind, n = F.col(f"k_l_{name}"), F.col(f"n_{name}")
-    first_text = F.when(F.col(f"k_f_{name}") == "string",
-                        F.try_variant_get(F.col(f"_f_{name}"), "$", "string"))
-    clock, bad = sun_clock(first_text)
-    listed = F.coalesce((kind == "array") & (n > 0), F.lit(False))
-    other = F.coalesce(kind.isin("string", "number", "boolean", "object"), F.lit(False))
+    first_text = (f"CASE WHEN k_f_{name} = 'string' "
+                  f"THEN try_variant_get(_f_{name}, '$', 'string') END")
+    clock, bad = sun_clock_sql(first_text)
+    listed = f"coalesce(k_l_{name} = 'array' AND n_{name} > 0, false)"
+    other = f"coalesce(k_l_{name} IN ('string', 'number', 'boolean', 'object'), false)"
     return (
-        F.when(listed, clock),
-        F.when(listed, bad).when(other, F.lit(True)).otherwise(F.lit(False)),
+        F.expr(f"CASE WHEN {listed} THEN {clock} END"),
+        F.expr(f"CASE WHEN {listed} THEN {bad} WHEN {other} THEN true ELSE false END"),
     )
 
 
-def _uv() -> tuple[Column, Column, Column]:
-    """(uv_index, uv_bad, uv type error) from daily.uv_index_max.
+_WRONG = "('string', 'boolean', 'object', 'array')"
+_CUR_USABLE = "current_state IN ('object', 'missing')"
+_DAY_USABLE = "daily_state IN ('object', 'missing')"
 
-    Missing gives NULL; [null] gives NULL; [] or JSON null (or any non-list)
-    gives NULL with uv_bad TRUE.
-    """
-    kind, n = F.col("k_l_uv_index_max"), F.col("n_uv_index_max")
-    listed = F.coalesce((kind == "array") & (n > 0), F.lit(False))
-    bad = F.when(kind.isNull(), F.lit(False)).when(listed, F.lit(False)).otherwise(F.lit(True))
-    first, first_kind = F.col("_f_uv_index_max"), F.col("k_f_uv_index_max")
-    return (F.when(listed, number_or_null(first, first_kind)), bad,
-            F.when(listed, wrong_type(first_kind)).otherwise(F.lit(False)))
-
-
-def _weather_code() -> tuple[Column, Column, Column]:
-    """(weathercode, description, type error): missing is 0, JSON null stays NULL."""
-    kind = F.col("k_code")
-    number = F.try_variant_get(F.col("_code"), "$", "double")
-    code = (
-        F.when((F.col("current_state") != "object") | kind.isNull(), F.lit(0))
-        .when(kind == "number", F.round(number, 0).try_cast("int"))
-    )
-    shown = F.when(kind == "string", F.try_variant_get(F.col("_code"), "$", "string"))
-    return code, describe_code(code, F.coalesce(shown, code.cast("string"))), wrong_type(kind)
+
+def _record_sql(as_of: dt.datetime) -> list[str]:
+    """SQL expressions of the decoded record, over the classified columns."""
+    exprs, errors = [], []
+    for out in CURRENT_MEASURES:
+        num = f"CASE WHEN k_m_{out} = 'number' THEN try_variant_get(_m_{out}, '$', 'double') END"
+        if out in INTEGER_MEASURES:
+            num = f"try_cast(round({num}, 0) AS INT)"
+        exprs.append(f"CASE WHEN {_CUR_USABLE} THEN {num} END AS {out}")
+        errors.append(f"coalesce(k_m_{out} IN {_WRONG}, false)")
+    errors.append("coalesce(k_code IN " + _WRONG + ", false)")
+    code = ("CASE WHEN current_state <> 'object' OR k_code IS NULL THEN 0 "
+            "WHEN k_code = 'number' THEN try_cast(round(try_variant_get(_code, '$', 'double'), 0) AS INT) END")
+    shown = (f"coalesce(CASE WHEN k_code = 'string' THEN try_variant_get(_code, '$', 'string') END, "
+             f"CAST({code} AS STRING))")
+    codes = ", ".join(f"{c}, '{t}'" for c, t in WEATHER_CODES.items())
+    description = (f"coalesce(try_element_at(map({codes}), {code}), "
+                   f"concat('Unknown (', coalesce({shown}, 'None'), ')'))")
+    listed_uv = "coalesce(k_l_uv_index_max = 'array' AND n_uv_index_max > 0, false)"
+    uv = (f"CASE WHEN {listed_uv} AND k_f_uv_index_max = 'number' "
+          f"THEN try_variant_get(_f_uv_index_max, '$', 'double') END")
+    uv_bad = f"CASE WHEN k_l_uv_index_max IS NULL THEN false WHEN {listed_uv} THEN false ELSE true END"
+    uv_error = f"CASE WHEN {listed_uv} THEN coalesce(k_f_uv_index_max IN {_WRONG}, false) ELSE false END"
+    clock = observation_clock_sql("_time_text", as_of)
+    type_error = " OR ".join([f"(CASE WHEN {_CUR_USABLE} THEN {e} ELSE false END)" for e in errors]
+                             + [f"(CASE WHEN {_DAY_USABLE} THEN {uv_error} ELSE false END)"])
+    exprs += [
+        "CAST(NULL AS DOUBLE) AS visibility",
+        f"CASE WHEN {_DAY_USABLE} THEN {uv} END AS uv_index",
+        f"CASE WHEN {_CUR_USABLE} THEN {code} END AS weathercode",
+        f"CASE WHEN {_CUR_USABLE} THEN {description} END AS weather_description",
+        f"CASE WHEN {_DAY_USABLE} THEN _sunrise END AS sunrise",
+        f"CASE WHEN {_DAY_USABLE} THEN _sunset END AS sunset",
+        f"CASE WHEN {_DAY_USABLE} THEN _sunrise_bad END AS sunrise_bad",
+        f"CASE WHEN {_DAY_USABLE} THEN _sunset_bad END AS sunset_bad",
+        f"CASE WHEN {_DAY_USABLE} THEN {uv_bad} END AS uv_bad",
+        f"CASE WHEN {_CUR_USABLE} THEN {clock['timestamp']} END AS timestamp",
+        f"CASE WHEN {_CUR_USABLE} THEN {clock['timestamp_utc']} END AS timestamp_utc",
+        f"CASE WHEN {_CUR_USABLE} THEN {clock['source']} END AS time_source",
+        f"CASE WHEN ok THEN {type_error} END AS type_error",
+    ]
+    return exprs
+
+
+_REJECT_REASON_SQL = """CASE WHEN NOT ok THEN CAST(NULL AS STRING)
+     WHEN current_state NOT IN ('object', 'missing') THEN 'current_null'
+     WHEN daily_state NOT IN ('object', 'missing') THEN 'daily_null'
+     WHEN sunrise_bad THEN 'bad_sunrise'
+     WHEN sunset_bad THEN 'bad_sunset'
+     WHEN uv_bad THEN 'bad_uv_index' END AS reject_reason"""
 
 
 def decode_responses(landing: DataFrame, as_of: dt.datetime) -> DataFrame:
@@ -127,7 +153,8 @@ def decode_responses(landing: DataFrame, as_of: dt.datetime) -> DataFrame:
 
     The work is split into steps (parse, extract paths, classify, compute) so
     every JSON value is extracted and classified once and the generated code
-    of each step stays small.
+    of each step stays small. The later steps are written as SQL expressions,
+    which also keeps the plan cheap to build.
     """
     keys = ["response_id", "batch_id", "city_key", "status"]
     v = F.col("_v")
@@ -136,56 +163,21 @@ def decode_responses(landing: DataFrame, as_of: dt.datetime) -> DataFrame:
     extracted = parsed.select(*keys, ok.alias("ok"), *_paths(v))
     classified = extracted.select(
         "*",
-        F.when(F.col("ok"), section_state(F.col("_cur"))).alias("current_state"),
-        F.when(F.col("ok"), section_state(F.col("_day"))).alias("daily_state"),
+        F.when(F.col("ok"), section_state("_cur")).alias("current_state"),
+        F.when(F.col("ok"), section_state("_day")).alias("daily_state"),
         *_kinds(),
     )
-    cur_usable = F.col("current_state").isin("object", "missing")
-    day_usable = F.col("daily_state").isin("object", "missing")
-    measures, errors = {}, []
-    for out in CURRENT_MEASURES:
-        kind = F.col(f"k_m_{out}")
-        num = number_or_null(F.col(f"_m_{out}"), kind)
-        if out in INTEGER_MEASURES:
-            num = F.round(num, 0).try_cast("int")
-        measures[out] = F.when(cur_usable, num)
-        errors.append(F.when(cur_usable, wrong_type(kind)).otherwise(F.lit(False)))
-    code, description, code_error = _weather_code()
     sunrise, sunrise_bad = _sun("sunrise")
     sunset, sunset_bad = _sun("sunset")
-    uv, uv_bad, uv_error = _uv()
-    time_text = F.when(F.col("k_time") == "string", F.try_variant_get(F.col("_time"), "$", "string"))
-    ts, ts_utc, ts_source = observation_clock(time_text, as_of)
-    decoded = classified.select(
-        *keys, "ok", "current_state", "daily_state",
-        *[c.alias(n) for n, c in measures.items()],
-        F.lit(None).cast("double").alias("visibility"),
-        F.when(day_usable, uv).alias("uv_index"),
-        F.when(cur_usable, code).alias("weathercode"),
-        F.when(cur_usable, description).alias("weather_description"),
-        F.when(day_usable, sunrise).alias("sunrise"),
-        F.when(day_usable, sunset).alias("sunset"),
-        F.when(day_usable, sunrise_bad).alias("sunrise_bad"),
-        F.when(day_usable, sunset_bad).alias("sunset_bad"),
-        F.when(day_usable, uv_bad).alias("uv_bad"),
-        F.when(cur_usable, ts).alias("timestamp"),
-        F.when(cur_usable, ts_utc).alias("timestamp_utc"),
-        F.when(cur_usable, ts_source).alias("time_source"),
-        F.when(F.col("ok"), reduce(lambda a, b: a | b, [
-            *errors,
-            F.when(cur_usable, code_error).otherwise(F.lit(False)),
-            F.when(day_usable, uv_error).otherwise(F.lit(False)),
-        ])).alias("type_error"),
-    )
-    reason = (
-        F.when(~F.col("ok"), F.lit(None).cast("string"))
-        .when(~F.col("current_state").isin("object", "missing"), F.lit("current_null"))
-        .when(~F.col("daily_state").isin("object", "missing"), F.lit("daily_null"))
-        .when(F.col("sunrise_bad"), F.lit("bad_sunrise"))
-        .when(F.col("sunset_bad"), F.lit("bad_sunset"))
-        .when(F.col("uv_bad"), F.lit("bad_uv_index"))
-    )
-    return decoded.withColumn("reject_reason", reason)
+    clock = observation_clock_sql("_time_text", as_of)
+    timed = classified.select(
+        "*", sunrise.alias("_sunrise"), sunrise_bad.alias("_sunrise_bad"),
+        sunset.alias("_sunset"), sunset_bad.alias("_sunset_bad"),
+        F.expr("CASE WHEN k_time = 'string' THEN try_variant_get(_time, '$', 'string') END")
+        .alias("_time_text"),
+    ).withColumn("_instant", F.expr(clock["_instant"]))
+    decoded = timed.selectExpr(*keys, "ok", "current_state", "daily_state", *_record_sql(as_of))
+    return decoded.selectExpr("*", _REJECT_REASON_SQL)
 
 
 def distinct_responses(decoded: DataFrame) -> DataFrame:
