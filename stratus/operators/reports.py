@@ -24,34 +24,37 @@ def run_summary(spark: SparkSession, obs: DataFrame, counts: DataFrame, as_of,
     summed over all batches. Statistics come from the current conditions of
     ``obs``; averages are rounded to 2 places (ties to even), and an average of
     exactly 0 stays 0 unless ``zero_as_null`` restores the original report's
-    NULL. Each part is a one-row aggregate read as a scalar subquery.
+    NULL. Each source is a one-row aggregate read once, as a scalar subquery
+    returning a struct.
     """
     t = as_of_utc(as_of)
-    s = latest_summary(latest_by_city(obs)).alias("s")
-    totals = counts.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
-                          for c in ("loaded_records", "failed_records", "total_records")])
-    recent = records_last_24h(obs, t)
+    summary = latest_summary(latest_by_city(obs))
+    s = summary.select(F.struct(*summary.columns)).scalar()
+    totals = counts.agg(F.struct(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
+                                   for c in ("loaded_records", "failed_records", "total_records")]))
+    n = totals.scalar()
+    recent = records_last_24h(obs, t).select("records").scalar()
 
     def avg(c):
-        r = round_half_even(s.select(c).scalar())
+        r = round_half_even(s.getField(c))
         return F.when(r != 0, r) if zero_as_null else r
 
     def iso(c):
-        return iso_instant_text(s.select(c).scalar())
+        return iso_instant_text(s.getField(c))
 
     return spark.range(1).select(
         iso_instant_text(F.lit(t)).alias("etl_timestamp_utc"),
         iso_wall_text(F.lit(t.replace(tzinfo=None)).cast("timestamp_ntz")).alias("etl_timestamp_local"),
-        totals.select("loaded_records").scalar().alias("loaded_records"),
-        totals.select("failed_records").scalar().alias("failed_records"),
-        totals.select("total_records").scalar().alias("total_records"),
-        s.select("total_cities").scalar().alias("total_cities"),
+        n.getField("loaded_records").alias("loaded_records"),
+        n.getField("failed_records").alias("failed_records"),
+        n.getField("total_records").alias("total_records"),
+        s.getField("total_cities").alias("total_cities"),
         avg("avg_temperature").alias("avg_temperature"),
-        s.select("min_temperature").scalar().alias("min_temperature"),
-        s.select("max_temperature").scalar().alias("max_temperature"),
+        s.getField("min_temperature").alias("min_temperature"),
+        s.getField("max_temperature").alias("max_temperature"),
         avg("avg_humidity").alias("avg_humidity"),
         avg("avg_pressure").alias("avg_pressure"),
         iso("earliest_data_utc").alias("earliest_data_utc"),
         iso("latest_data_utc").alias("latest_data_utc"),
-        recent.select("records").scalar().alias("total_records_24h"),
+        recent.alias("total_records_24h"),
     )

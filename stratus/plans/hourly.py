@@ -112,12 +112,14 @@ def append_records(validated: DataFrame, paths: IngestPaths, as_of: dt.datetime,
                    id_offset: int = 0) -> None:
     """Append passing records partitioned by UTC date and quarantine the rest.
 
-    Rows are sorted by date, city and time inside each task, so every task
-    writes one file per date in turn and row groups can be skipped on city
+    A rebalance on the date lets adaptive execution size the write tasks: rows
+    of one date go to few tasks (few files), and a date holding a large share
+    of the batch is split instead of landing in one task. Rows are sorted by
+    date, city and time inside each task, so row groups can be skipped on city
     and time.
     """
     rows = loadable(validated, as_of, id_offset).withColumn("dt", F.to_date("timestamp_utc"))
-    (rows.sortWithinPartitions("dt", "city_name", "timestamp_utc")
+    (rows.hint("rebalance", "dt").sortWithinPartitions("dt", "city_name", "timestamp_utc")
      .write.mode("append").partitionBy("dt").parquet(paths.observations))
     quarantined(validated, as_of).write.mode("append").parquet(paths.quarantine)
 

@@ -92,7 +92,7 @@ def start_incremental_ingest(spark: SparkSession, landing_stream: DataFrame, loc
         validated = validated.persist()
         try:
             rows = loadable(validated, t).withColumn("dt", F.to_date("timestamp_utc"))
-            write_epoch(rows.sortWithinPartitions("dt", "city_name", "timestamp_utc"),
+            write_epoch(rows.hint("rebalance", "dt").sortWithinPartitions("dt", "city_name", "timestamp_utc"),
                         obs_root, epoch_id, ["dt"])
             write_epoch(quarantined(validated, t), quar_root, epoch_id)
         finally:
