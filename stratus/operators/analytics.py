@@ -94,6 +94,26 @@ def approx_distinct_cities(obs: DataFrame, rsd: float = 0.01) -> DataFrame:
     return obs.agg(F.approx_count_distinct("city_name", rsd).cast("double").alias("cities"))
 
 
+def daily_city_rollup(obs: DataFrame) -> DataFrame:
+    """Per exact (city_name, country) and UTC day: temperature range and mean, mean humidity, rows.
+
+    Rows without a UTC time belong to no day and are left out. This is the
+    small table a long-range dashboard reads instead of the raw history; at
+    one row per city and day it grows with time, not with the polling rate.
+    """
+    return (
+        obs.where(F.col("timestamp_utc").isNotNull())
+        .groupBy("city_name", "country", F.to_date("timestamp_utc").alias("day"))
+        .agg(
+            F.min("temperature").alias("min_temperature"),
+            F.max("temperature").alias("max_temperature"),
+            exact_avg("temperature").alias("avg_temperature"),
+            exact_avg("humidity").alias("avg_humidity"),
+            F.count(F.lit(1)).alias("observations"),
+        )
+    )
+
+
 # Reference SQL (DuckDB, tables registered as views under their names) stating
 # what the queries above return with their default parameters.
 
@@ -142,3 +162,14 @@ SELECT COUNT(*) AS total_cities,
        MAX(timestamp_utc) AS latest_data_utc
 FROM ({LATEST_BY_CITY_SQL}) latest
 """
+
+DAILY_CITY_ROLLUP_SQL = f"""
+SELECT city_name, country, CAST(timestamp_utc AT TIME ZONE 'UTC' AS DATE) AS day,
+       MIN(temperature) AS min_temperature,
+       MAX(temperature) AS max_temperature,
+       {_exact_avg_sql('temperature')} AS avg_temperature,
+       {_exact_avg_sql('humidity')} AS avg_humidity,
+       COUNT(*) AS observations
+FROM weather_data WHERE timestamp_utc IS NOT NULL
+GROUP BY 1, 2, 3
+"""

@@ -17,7 +17,7 @@ def _failed():
 def distinct_fetches(landing: DataFrame) -> DataFrame:
     """One row per response_id with the columns reliability needs (copies are identical)."""
     return landing.select("response_id", "batch_id", "city_key", "status", "elapsed_ms",
-                          "fetched_at").dropDuplicates(["response_id"])
+                          "fetched_at").distinct()
 
 
 def fetch_reliability(landing: DataFrame) -> DataFrame:

@@ -181,12 +181,14 @@ def decode_responses(landing: DataFrame, as_of: dt.datetime) -> DataFrame:
 
 
 def distinct_responses(decoded: DataFrame) -> DataFrame:
-    """One row per response_id. Landed copies are identical, so any copy serves.
+    """One row per response_id. Landed copies are identical, so their decoded rows are too.
 
-    ``dropDuplicates`` aggregates map-side first, so copies within a file are
-    removed before the shuffle on response_id.
+    ``distinct`` over the whole decoded row runs as a hash aggregate that
+    removes copies map-side before the shuffle; keeping the first row per
+    response_id instead would need a sort-based aggregate, since ``first`` over
+    text columns has no fixed-width buffer.
     """
-    return decoded.dropDuplicates(["response_id"])
+    return decoded.distinct()
 
 
 def parse_responses(decoded: DataFrame) -> DataFrame:

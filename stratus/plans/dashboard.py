@@ -10,20 +10,24 @@ from stratus.session import as_of_utc, pin_utc
 
 
 def dashboard_panels(obs: DataFrame, as_of=None, cities=None, start=None, end=None,
-                     gauge_city: str | None = None) -> dict[str, DataFrame]:
+                     gauge_city: str | None = None, in_range: DataFrame | None = None
+                     ) -> dict[str, DataFrame]:
     """The dashboard's datasets: city list, both series, current conditions, gauge, top 10.
 
-    ``gauge_city`` defaults to the first selected city, else the first city name.
+    ``in_range`` may hold the rows already filtered to the range (for example
+    cached), which the two series and the top list then read. ``gauge_city``
+    defaults to the first selected city.
     """
     t = as_of_utc(as_of)
     d_start, d_end = dashboard.default_range(t)
     start, end = start or d_start, end or d_end
+    window = in_range if in_range is not None else dashboard.filter_time_range(obs, start, end)
     panels = {
         "cities": analytics.distinct_cities(obs),
-        "temperature_series": dashboard.temperature_series(obs, start, end, cities),
-        "humidity_series": dashboard.humidity_series(obs, start, end, cities),
+        "temperature_series": dashboard.temperature_series(window, start, end, cities),
+        "humidity_series": dashboard.humidity_series(window, start, end, cities),
         "latest_conditions": dashboard.latest_conditions(obs, cities),
-        "top_temperatures": dashboard.top_temperatures(obs, start, end, cities, 10),
+        "top_temperatures": dashboard.top_temperatures(window, start, end, cities, 10),
     }
     if gauge_city is None:
         gauge_city = cities[0] if cities else None
@@ -36,20 +40,24 @@ def refresh_dashboard(spark: SparkSession, obs: DataFrame, target: str, as_of=No
                       start=None, end=None, gauge_city: str = "Velmaris Harbor") -> DataFrame:
     """Materialise every panel under ``target`` and return (panel, rows, path) per panel.
 
-    The observation table is cached for the refresh, since all six panels read
-    it; each panel is then written once, so the dashboard reads small
-    precomputed tables instead of querying the history.
+    Only the rows of the time range are cached, since three panels read that
+    slice; the city list, current conditions and gauge read the history
+    through pruned scans. Each panel is written once, so the dashboard reads
+    small precomputed tables instead of querying the history.
     """
     pin_utc(spark)
-    cached = obs.cache()
+    t = as_of_utc(as_of)
+    d_start, d_end = dashboard.default_range(t)
+    start, end = start or d_start, end or d_end
+    window = dashboard.filter_time_range(obs, start, end).cache()
     try:
         written = []
-        for name, df in dashboard_panels(cached, as_of, cities, start, end, gauge_city).items():
+        for name, df in dashboard_panels(obs, t, cities, start, end, gauge_city, window).items():
             path = f"{target}/{name}"
             df.write.mode("overwrite").parquet(path)
             written.append((name, path))
     finally:
-        cached.unpersist()
+        window.unpersist()
     parts = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit(name).alias("panel"), "rows", F.lit(path).alias("path")) for name, path in written]
     out = parts[0]

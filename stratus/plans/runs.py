@@ -92,6 +92,10 @@ def latest_summary(spark, tables_dir):
     return analytics.latest_summary(analytics.latest_by_city(_obs(spark, tables_dir)))
 
 
+def daily_city_rollup(spark, tables_dir):
+    return analytics.daily_city_rollup(_obs(spark, tables_dir))
+
+
 def approx_distinct_cities(spark, tables_dir):
     return analytics.approx_distinct_cities(_obs(spark, tables_dir))
 

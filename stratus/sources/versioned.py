@@ -10,6 +10,8 @@ time is assumed; older versions are left in place for the operator to prune.
 from __future__ import annotations
 
 import re
+import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,19 +54,44 @@ def read_current(spark: SparkSession, root: str, ddl: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+class WriterBusy(RuntimeError):
+    """Another writer holds the table's lock."""
+
+
+@contextmanager
+def writer_lock(spark: SparkSession, root: str):
+    """Hold the single-writer lock of the table at ``root`` while the block runs.
+
+    The lock is a marker file created atomically (create fails when it exists);
+    it is removed when the block ends, and only by the run that created it.
+    """
+    fs, hpath, jvm = _fs(spark, root)
+    fs.mkdirs(hpath)
+    lock = jvm.org.apache.hadoop.fs.Path(hpath, "_writer.lock")
+    token = uuid.uuid4().hex
+    if not fs.createNewFile(lock):
+        raise WriterBusy(f"{root} is being rewritten by another writer")
+    try:
+        yield token
+    finally:
+        fs.delete(lock, False)
+
+
 def write_next(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as the next version of the table at ``root``; returns its folder.
 
-    The new contents must not be read lazily from the version being replaced
-    while it is written; they may, because old versions are never overwritten.
+    Runs under the table's writer lock. The new contents may be read lazily
+    from the version being replaced, because old versions are never
+    overwritten.
     """
     spark = df.sparkSession
-    versions = committed_versions(spark, root)
-    path = f"{root.rstrip('/')}/v{(versions[-1] + 1 if versions else 1):06d}"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    with writer_lock(spark, root):
+        versions = committed_versions(spark, root)
+        path = f"{root.rstrip('/')}/v{(versions[-1] + 1 if versions else 1):06d}"
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
     return path
 
 

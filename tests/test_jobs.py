@@ -139,3 +139,26 @@ def test_roster_passes_number_through(spark):
     rows = sorted((r["response_id"], r["used_fallback"], r["number"], r["name"])
                   for r in roster_greetings(responses, fallback).collect())
     assert rows == [(1, False, 7, " Ann "), (2, True, 2, "Bo"), (2, True, 2, "Cy")]
+
+
+def test_a_second_writer_is_refused(spark, scratch):
+    from stratus.sources.versioned import WriterBusy, write_next, writer_lock
+
+    df = spark.range(3)
+    with writer_lock(spark, f"{scratch}/t"):
+        with pytest.raises(WriterBusy):
+            write_next(df, f"{scratch}/t")
+    write_next(df, f"{scratch}/t")
+    assert committed_versions(spark, f"{scratch}/t") == [1]
+
+
+def test_dashboard_panels_match_the_queries(spark, sf001, scratch):
+    from stratus.plans.dashboard import refresh_dashboard
+
+    panels = {r["panel"]: r["rows"] for r in
+              refresh_dashboard(spark, read_table(spark, sf001, "weather_data"), scratch, AS_OF).collect()}
+    assert panels["temperature_series"] == runs.temperature_series(spark, sf001).count()
+    assert panels["humidity_series"] == runs.humidity_series(spark, sf001).count()
+    assert panels["latest_conditions"] == runs.latest_conditions(spark, sf001).count()
+    assert panels["top_temperatures"] == 10 and panels["gauge_humidity"] == 1
+    assert panels["cities"] == runs.distinct_cities(spark, sf001).count()

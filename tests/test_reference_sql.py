@@ -13,6 +13,7 @@ from tests.conftest import tables_root
 
 CASES = {
     "weather_analytics": (runs.weather_analytics, analytics.WEATHER_ANALYTICS_SQL),
+    "daily_city_rollup": (runs.daily_city_rollup, analytics.DAILY_CITY_ROLLUP_SQL),
     "distinct_cities": (runs.distinct_cities, analytics.DISTINCT_CITIES_SQL),
     "latest_by_city": (runs.latest_by_city, analytics.LATEST_BY_CITY_SQL),
     "latest_summary": (runs.latest_summary, analytics.LATEST_SUMMARY_SQL),
