@@ -19,10 +19,15 @@ WEATHER_CODES = {
 }
 
 
+def code_map_sql() -> str:
+    """SQL text of the code dictionary as a literal MAP<INT, STRING>."""
+    pairs = ", ".join(f"{code}, '{text}'" for code, text in WEATHER_CODES.items())
+    return f"map({pairs})"
+
+
 def code_map() -> Column:
     """The code dictionary as a literal MAP<INT, STRING> expression."""
-    pairs = ", ".join(f"{code}, '{text}'" for code, text in WEATHER_CODES.items())
-    return F.expr(f"map({pairs})")
+    return F.expr(code_map_sql())
 
 
 def describe_code(code: Column, shown: Column | None = None) -> Column:

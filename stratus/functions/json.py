@@ -87,17 +87,3 @@ def section_state(value: Column | str) -> Column:
         .when(kind == "null", F.lit("null"))
         .otherwise(F.lit("other"))
     )
-
-
-def number_or_null(value: Column, kind: Column | None = None) -> Column:
-    """The value as a double when it is a JSON number, else NULL.
-
-    ``kind`` is the value's :func:`json_kind`, when already computed.
-    """
-    k = json_kind(value) if kind is None else kind
-    return F.when(k == "number", F.try_variant_get(value, "$", "double"))
-
-
-def wrong_type(kind: Column) -> Column:
-    """TRUE when a measure's JSON kind is neither a number nor null (nor missing)."""
-    return F.coalesce(kind.isin("string", "boolean", "object", "array"), F.lit(False))

@@ -81,8 +81,3 @@ def local_to_utc(ts: Column, zone: Column | str) -> Column:
     """The UTC instant whose wall clock in ``zone`` equals the naive ``ts``."""
     z = F.lit(zone) if isinstance(zone, str) else zone
     return F.convert_timezone(z, F.lit("UTC"), ts).cast("timestamp")
-
-
-def utc_wall_clock(ts: Column) -> Column:
-    """The UTC wall clock of an instant, as TIMESTAMP_NTZ."""
-    return ts.cast("timestamp_ntz")

@@ -22,7 +22,7 @@ from stratus.functions.json import (
     parse_body,
     section_state,
 )
-from stratus.functions.codes import WEATHER_CODES
+from stratus.functions.codes import WEATHER_CODES, code_map_sql
 from stratus.functions.time import observation_clock_sql, sun_clock_sql
 
 # Measures read from the 'current' section: output column -> JSON key.
@@ -107,8 +107,7 @@ def _record_sql(as_of: dt.datetime) -> list[str]:
             "WHEN k_code = 'number' THEN try_cast(round(try_variant_get(_code, '$', 'double'), 0) AS INT) END")
     shown = (f"coalesce(CASE WHEN k_code = 'string' THEN try_variant_get(_code, '$', 'string') END, "
              f"CAST({code} AS STRING))")
-    codes = ", ".join(f"{c}, '{t}'" for c, t in WEATHER_CODES.items())
-    description = (f"coalesce(try_element_at(map({codes}), {code}), "
+    description = (f"coalesce(try_element_at({code_map_sql()}, {code}), "
                    f"concat('Unknown (', coalesce({shown}, 'None'), ')'))")
     listed_uv = "coalesce(k_l_uv_index_max = 'array' AND n_uv_index_max > 0, false)"
     uv = (f"CASE WHEN {listed_uv} AND k_f_uv_index_max = 'number' "
@@ -306,8 +305,6 @@ _MEASURES_SQL = ",\n".join(
 )
 
 def _describe_sql(code: str, shown: str) -> str:
-    from stratus.functions.codes import WEATHER_CODES
-
     cases = " ".join(f"WHEN {c} THEN '{t}'" for c, t in WEATHER_CODES.items())
     return f"CASE {code} {cases} ELSE 'Unknown (' || COALESCE({shown}, 'None') || ')' END"
 

@@ -21,11 +21,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(struct_of(TABLE_DDL[name])).parquet(table_path(tables_dir, name))
 
 
-def read_parquet(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    """Read a Parquet folder written by a job, with a declared schema."""
-    return spark.read.schema(struct_of(ddl)).parquet(path)
-
-
 def stream_parquet(spark: SparkSession, path: str, ddl: str, max_files_per_trigger: int | None = None
                    ) -> DataFrame:
     """Read a Parquet table as a stream of its files, with a declared schema.

@@ -216,3 +216,11 @@ def test_freshness_floors_negative_ages(spark):
     ])
     got = {r["city_name"]: (r["age_minutes"], r["stale"]) for r in quality.data_freshness(obs, AS_OF).collect()}
     assert got == {"A": (-2, False), "B": (121, True), "C": (None, True)}
+
+
+def test_describe_code_on_a_stored_column(spark):
+    from stratus.functions.codes import describe_code
+
+    df = spark.createDataFrame([(0,), (61,), (42,), (None,)], "c INT")
+    assert [r[0] for r in df.select(describe_code(F.col("c"))).collect()] == [
+        "Clear sky", "Slight rain", "Unknown (42)", "Unknown (None)"]
