@@ -100,7 +100,8 @@ def new_records(spark: SparkSession, landing: DataFrame, locations: DataFrame, a
                 paths: IngestPaths | None) -> DataFrame:
     """Validated records of the landed responses not yet stored under ``paths``."""
     decoded = distinct_responses(decode_responses(spread(landing), as_of))
-    if paths is not None:
+    stored = paths is not None and (_exists(spark, paths.observations) or _exists(spark, paths.quarantine))
+    if stored:
         lo, hi = landing.agg(F.min("batch_id"), F.max("batch_id")).first()
         if lo is not None:
             decoded = decoded.join(already_stored(spark, paths, (lo, hi)), "response_id",
