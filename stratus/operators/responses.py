@@ -180,14 +180,15 @@ def decode_responses(landing: DataFrame, as_of: dt.datetime) -> DataFrame:
 
 
 def distinct_responses(decoded: DataFrame) -> DataFrame:
-    """One row per response_id. Landed copies are identical, so their decoded rows are too.
+    """One row per response_id. Landed copies are identical, so any copy serves.
 
-    ``distinct`` over the whole decoded row runs as a hash aggregate that
-    removes copies map-side before the shuffle; keeping the first row per
-    response_id instead would need a sort-based aggregate, since ``first`` over
-    text columns has no fixed-width buffer.
+    ``dropDuplicates`` on the id combines map-side before the shuffle. It is
+    keyed on the id alone on purpose: a ``distinct`` over the whole decoded row
+    would let later filters on decoded columns (such as the reject reason) be
+    pushed below it into the decode, where inlining them repeats the whole
+    decode expression in the filter and made the queries many times slower.
     """
-    return decoded.distinct()
+    return decoded.dropDuplicates(["response_id"])
 
 
 def parse_responses(decoded: DataFrame) -> DataFrame:

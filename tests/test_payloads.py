@@ -167,3 +167,36 @@ def test_wrong_types_fail_at_load(decoded):
 
 def test_fractional_humidity_rounds_half_away(decoded):
     assert rec(decoded, "humidity_fraction")["humidity"] == 65
+
+
+def test_every_response_has_one_stage_and_reason(spark):
+    from stratus.operators.load import ingest_reconciliation, reject_summary, response_stages
+    from stratus.operators.responses import distinct_responses
+
+    long_name = "L" * 101
+    locs = active_locations(config(spark, [
+        (1, "Alba Bay", "Norland", 10.0, 20.0, "UTC", True),
+        (2, long_name, "Norland", 10.0, 20.0, "UTC", True),
+    ]))
+    items = [
+        (1, "alba_bay", 200, main_body()),
+        (2, "alba_bay", 500, '{"error": true}'),
+        (3, "alba_bay", None, None),
+        (4, "alba_bay", 200, "{truncated"),
+        (5, "nowhere", 200, main_body()),
+        (6, "alba_bay", 200, main_body(daily=None)),
+        (7, "alba_bay", 200, with_current(temperature_2m="warm")),
+        (8, long_name.lower(), 200, main_body()),
+        (1, "alba_bay", 200, main_body()),
+    ]
+    dec = distinct_responses(decode_responses(landing(spark, items), AS_OF))
+    stages = {r["response_id"]: (r["stage"], r["reason"]) for r in response_stages(dec, locs).collect()}
+    assert stages == {
+        1: ("loaded", None), 2: ("fetch", "status_500"), 3: ("fetch", "no_response"),
+        4: ("fetch", "invalid_json"), 5: ("match", "unknown_location"), 6: ("transform", "daily_null"),
+        7: ("load", "type_error"), 8: ("load", "too_long"),
+    }
+    rec = ingest_reconciliation(response_stages(dec, locs)).first()
+    assert (rec["responses"], rec["fetch_failures"], rec["unmatched"], rec["transform_rejects"],
+            rec["load_rejects"], rec["loaded"]) == (8, 3, 1, 1, 2, 1)
+    assert reject_summary(response_stages(dec, locs)).count() == 7
