@@ -39,7 +39,8 @@ _SUN_PATTERN_SQL = SUN_TIME_PATTERN.replace("\\", "\\\\")
 _OBS_PATTERN_SQL = OBSERVATION_TIME_PATTERN.replace("\\", "\\\\")
 
 
-def observation_clock_sql(time_text: str, as_of: dt.datetime) -> dict[str, str]:
+def observation_clock_sql(time_text: str, as_of: dt.datetime, worker_tz: str = "UTC"
+                          ) -> dict[str, str]:
     """SQL text of the observation clock of ``time_text``: instant, timestamp, timestamp_utc, source.
 
     With an offset the UTC instant is the true one and ``timestamp`` is its UTC
@@ -49,14 +50,24 @@ def observation_clock_sql(time_text: str, as_of: dt.datetime) -> dict[str, str]:
     The text must match the accepted form exactly; ``try_to_timestamp`` then
     rejects impossible dates and times. ``timestamp``, ``timestamp_utc`` and
     ``source`` refer to the parsed instant by the name ``_instant``.
+
+    ``worker_tz`` is the zone of the machine that ran the original job: an
+    offset time and the run clock are shown as wall clocks in it (UTC by
+    default, where they equal the UTC wall clock).
     """
     cut = f"regexp_replace({time_text}, '(\\\\.\\\\d{{6}})\\\\d+', '$1')"
     wall = as_of.astimezone(dt.timezone.utc).replace(tzinfo=None).isoformat(sep=" ")
+    run_utc = f"CAST(TIMESTAMP_NTZ '{wall}' AS TIMESTAMP)"
+    zone = worker_tz.replace("'", "")
+    shown = f"convert_timezone('UTC', '{zone}', CAST(_instant AS TIMESTAMP_NTZ))"
+    run_shown = f"convert_timezone('UTC', '{zone}', TIMESTAMP_NTZ '{wall}')"
+    naive = f"NOT coalesce({time_text} RLIKE '{_OFFSET_SUFFIX_SQL}', false)"
     return {
         "_instant": (f"CASE WHEN {time_text} RLIKE '{_OBS_PATTERN_SQL}' "
                      f"THEN try_to_timestamp({cut}, \"{_ZONED_FORMAT}\") END"),
-        "timestamp": f"coalesce(CAST(_instant AS TIMESTAMP_NTZ), TIMESTAMP_NTZ '{wall}')",
-        "timestamp_utc": f"coalesce(_instant, CAST(TIMESTAMP_NTZ '{wall}' AS TIMESTAMP))",
+        "timestamp": (f"CASE WHEN _instant IS NULL THEN {run_shown} "
+                      f"WHEN {naive} THEN CAST(_instant AS TIMESTAMP_NTZ) ELSE {shown} END"),
+        "timestamp_utc": f"coalesce(_instant, {run_utc})",
         "source": (f"CASE WHEN _instant IS NULL THEN 'run_clock' "
                    f"WHEN {time_text} RLIKE '{_OFFSET_SUFFIX_SQL}' THEN 'offset' ELSE 'naive' END"),
     }

@@ -93,7 +93,7 @@ _CUR_USABLE = "current_state IN ('object', 'missing')"
 _DAY_USABLE = "daily_state IN ('object', 'missing')"
 
 
-def _record_sql(as_of: dt.datetime) -> list[str]:
+def _record_sql(as_of: dt.datetime, worker_tz: str = "UTC") -> list[str]:
     """SQL expressions of the decoded record, over the classified columns."""
     exprs, errors = [], []
     for out in CURRENT_MEASURES:
@@ -114,7 +114,7 @@ def _record_sql(as_of: dt.datetime) -> list[str]:
           f"THEN try_variant_get(_f_uv_index_max, '$', 'double') END")
     uv_bad = f"CASE WHEN k_l_uv_index_max IS NULL THEN false WHEN {listed_uv} THEN false ELSE true END"
     uv_error = f"CASE WHEN {listed_uv} THEN coalesce(k_f_uv_index_max IN {_WRONG}, false) ELSE false END"
-    clock = observation_clock_sql("_time_text", as_of)
+    clock = observation_clock_sql("_time_text", as_of, worker_tz)
     type_error = " OR ".join([f"(CASE WHEN {_CUR_USABLE} THEN {e} ELSE false END)" for e in errors]
                              + [f"(CASE WHEN {_DAY_USABLE} THEN {uv_error} ELSE false END)"])
     exprs += [
@@ -143,7 +143,7 @@ _REJECT_REASON_SQL = """CASE WHEN NOT ok THEN CAST(NULL AS STRING)
      WHEN uv_bad THEN 'bad_uv_index' END AS reject_reason"""
 
 
-def decode_responses(landing: DataFrame, as_of: dt.datetime) -> DataFrame:
+def decode_responses(landing: DataFrame, as_of: dt.datetime, worker_tz: str = "UTC") -> DataFrame:
     """One decoded row per landed row (copies included), narrow, no shuffle.
 
     Columns: response_id, batch_id, city_key, status, ok, current_state,
@@ -168,14 +168,15 @@ def decode_responses(landing: DataFrame, as_of: dt.datetime) -> DataFrame:
     )
     sunrise, sunrise_bad = _sun("sunrise")
     sunset, sunset_bad = _sun("sunset")
-    clock = observation_clock_sql("_time_text", as_of)
+    clock = observation_clock_sql("_time_text", as_of, worker_tz)
     timed = classified.select(
         "*", sunrise.alias("_sunrise"), sunrise_bad.alias("_sunrise_bad"),
         sunset.alias("_sunset"), sunset_bad.alias("_sunset_bad"),
         F.expr("CASE WHEN k_time = 'string' THEN try_variant_get(_time, '$', 'string') END")
         .alias("_time_text"),
     ).withColumn("_instant", F.expr(clock["_instant"]))
-    decoded = timed.selectExpr(*keys, "ok", "current_state", "daily_state", *_record_sql(as_of))
+    decoded = timed.selectExpr(*keys, "ok", "current_state", "daily_state",
+                               *_record_sql(as_of, worker_tz))
     return decoded.selectExpr("*", _REJECT_REASON_SQL)
 
 
@@ -230,9 +231,37 @@ OBSERVATION_RECORD_COLUMNS = [
 ]
 
 
-def transform_observations(attached: DataFrame) -> DataFrame:
-    """Matched responses flattened to the observation columns plus ``type_error``."""
-    return attached.where(F.col("reject_reason").isNull()).select(*OBSERVATION_RECORD_COLUMNS)
+def localize_naive_times(attached: DataFrame) -> DataFrame:
+    """Read offset-less observation times in the location's own zone.
+
+    The forecast service answers in city-local wall clocks without an offset,
+    which the original job labelled UTC, so rows east of UTC land in the
+    future. This gives those rows the true instant (and its UTC wall clock);
+    rows with an offset, the run clock, or an unknown zone are unchanged.
+    """
+    from stratus.functions.time import is_known_zone
+
+    fix = (F.col("time_source") == "naive") & is_known_zone(F.col("timezone"))
+    utc_wall = F.convert_timezone(F.col("timezone"), F.lit("UTC"), F.col("timestamp"))
+    return attached.withColumns({
+        "timestamp_utc": F.when(fix, utc_wall.cast("timestamp")).otherwise(F.col("timestamp_utc")),
+        "timestamp": F.when(fix, utc_wall).otherwise(F.col("timestamp")),
+    })
+
+
+def transform_observations(attached: DataFrame, naive_as: str = "utc") -> DataFrame:
+    """Matched responses flattened to the observation columns plus ``type_error``.
+
+    ``naive_as`` says how an offset-less observation time is read: 'utc' (the
+    written digits taken as UTC, as the original job stored them) or
+    'location' (the location's own zone, see :func:`localize_naive_times`).
+    """
+    if naive_as not in ("utc", "location"):
+        raise ValueError(f"naive_as must be 'utc' or 'location', not {naive_as!r}")
+    kept = attached.where(F.col("reject_reason").isNull())
+    if naive_as == "location":
+        kept = localize_naive_times(kept)
+    return kept.select(*OBSERVATION_RECORD_COLUMNS)
 
 
 def describe_weather_code(attached: DataFrame) -> DataFrame:

@@ -200,3 +200,21 @@ def test_every_response_has_one_stage_and_reason(spark):
     assert (rec["responses"], rec["fetch_failures"], rec["unmatched"], rec["transform_rejects"],
             rec["load_rejects"], rec["loaded"]) == (8, 3, 1, 1, 2, 1)
     assert reject_summary(response_stages(dec, locs)).count() == 7
+
+
+def test_worker_zone_and_location_reading_of_naive_times(spark):
+    tokyo = active_locations(config(spark, [(1, "Ishi Bay", "Kaitoa", 35.0, 139.0, "Asia/Tokyo", True)]))
+    items = [(1, "ishi_bay", 200, with_current(time="2025-06-15T12:00")),
+             (2, "ishi_bay", 200, with_current(time="2025-06-15T12:00+09:00")),
+             (3, "ishi_bay", 200, with_current(time="bad"))]
+    dec = decode_responses(landing(spark, items), AS_OF, worker_tz="Asia/Kolkata")
+    attached = attach_location(dec, tokyo)
+    as_given = {r["response_id"]: (r["timestamp"], r["timestamp_utc"])
+                for r in transform_observations(attached).collect()}
+    assert as_given[1] == (dt.datetime(2025, 6, 15, 12), dt.datetime(2025, 6, 15, 12))
+    assert as_given[2] == (dt.datetime(2025, 6, 15, 8, 30), dt.datetime(2025, 6, 15, 3))
+    assert as_given[3] == (dt.datetime(2025, 6, 30, 17, 30), dt.datetime(2025, 6, 30, 12))
+    local = {r["response_id"]: (r["timestamp"], r["timestamp_utc"])
+             for r in transform_observations(attached, naive_as="location").collect()}
+    assert local[1] == (dt.datetime(2025, 6, 15, 3), dt.datetime(2025, 6, 15, 3))
+    assert local[2] == as_given[2] and local[3] == as_given[3]
