@@ -106,17 +106,31 @@ def _name_order():
     return Window.orderBy("city_name", "country")
 
 
-def fill_load_defaults(df: DataFrame, as_of: dt.datetime) -> DataFrame:
+def fill_load_defaults(df: DataFrame, as_of: dt.datetime, table: str = "locations",
+                       id_from: str = "response_id") -> DataFrame:
     """Fill columns a writer omitted with the table defaults; present columns stay.
 
-    ``is_active`` defaults to TRUE and ``created_at`` to the run clock as a UTC
-    wall clock. A column that is present is never overwritten, even when NULL.
+    Locations: ``is_active`` defaults to TRUE and ``created_at`` to the run
+    clock as a UTC wall clock. Observations: ``timestamp`` and ``created_at``
+    default to the run clock's UTC wall clock, ``timestamp_utc`` to the run
+    clock, and ``id`` to the ``id_from`` column (a stable key, so a retried
+    task assigns the same ids; without one the id cannot be defaulted). A
+    column that is present is never overwritten, even when NULL.
     """
-    fills = {}
-    if "is_active" not in df.columns:
-        fills["is_active"] = F.lit(True)
-    if "created_at" not in df.columns:
-        fills["created_at"] = F.lit(as_of.replace(tzinfo=None)).cast("timestamp_ntz")
+    wall = F.lit(as_of.replace(tzinfo=None) if as_of.tzinfo is None
+                 else as_of.astimezone(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz")
+    if table == "locations":
+        defaults = {"is_active": F.lit(True), "created_at": wall}
+    elif table == "observations":
+        defaults = {"timestamp": wall, "timestamp_utc": F.lit(as_of).cast("timestamp"),
+                    "created_at": wall}
+        if "id" not in df.columns:
+            if id_from not in df.columns:
+                raise ValueError(f"cannot default id: no {id_from!r} column to derive it from")
+            defaults["id"] = F.col(id_from).cast("bigint")
+    else:
+        raise ValueError(f"unknown table {table!r}")
+    fills = {name: value for name, value in defaults.items() if name not in df.columns}
     return df.withColumns(fills) if fills else df
 
 

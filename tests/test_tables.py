@@ -224,3 +224,16 @@ def test_describe_code_on_a_stored_column(spark):
     df = spark.createDataFrame([(0,), (61,), (42,), (None,)], "c INT")
     assert [r[0] for r in df.select(describe_code(F.col("c"))).collect()] == [
         "Clear sky", "Slight rain", "Unknown (42)", "Unknown (None)"]
+
+
+def test_fill_defaults_for_observations(spark):
+    import pytest
+
+    given = spark.createDataFrame([(7, "A", "X", None)], "response_id BIGINT, city_name STRING, "
+                                                         "country STRING, timestamp TIMESTAMP_NTZ")
+    out = locations.fill_load_defaults(given, AS_OF, table="observations").first()
+    assert out["id"] == 7 and out["timestamp"] is None
+    assert out["timestamp_utc"] == dt.datetime(2025, 6, 30, 12)
+    assert out["created_at"] == dt.datetime(2025, 6, 30, 12)
+    with pytest.raises(ValueError):
+        locations.fill_load_defaults(given.drop("response_id"), AS_OF, table="observations")
