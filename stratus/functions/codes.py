@@ -34,7 +34,7 @@ def describe_code(code: Column, shown: Column | None = None) -> Column:
     """Description of a weather code, else 'Unknown (<code>)'.
 
     ``shown`` is the text put between the parentheses (default: the code);
-    a NULL code is shown as 'None', as the source printed it.
+    a NULL code is shown as 'None', giving 'Unknown (None)'.
     """
     label = shown if shown is not None else code.cast("string")
     unknown = F.concat(F.lit("Unknown ("), F.coalesce(label, F.lit("None")), F.lit(")"))

@@ -2,7 +2,7 @@
 
 A body is parsed once with ``try_parse_json``. Paths are then read with
 ``variant_get``: a missing key or index gives SQL NULL, while a JSON ``null``
-gives a variant null, so the two can be told apart (the source treats them
+gives a variant null, so the two can be told apart (the ingest rules treat them
 differently in several places).
 """
 

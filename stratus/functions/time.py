@@ -51,7 +51,7 @@ def observation_clock_sql(time_text: str, as_of: dt.datetime, worker_tz: str = "
     rejects impossible dates and times. ``timestamp``, ``timestamp_utc`` and
     ``source`` refer to the parsed instant by the name ``_instant``.
 
-    ``worker_tz`` is the zone of the machine that ran the original job: an
+    ``worker_tz`` is the zone whose wall clock the stored times should show: an
     offset time and the run clock are shown as wall clocks in it (UTC by
     default, where they equal the UTC wall clock).
     """

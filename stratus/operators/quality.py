@@ -50,7 +50,7 @@ def quality_timestamps(obs: DataFrame, as_of, window: dt.timedelta = DAY,
 
     ``old_records`` counts rows older than ``old_after`` inside a window that
     already excludes them, so with the defaults it is always 0, as in the
-    original report.
+    reports already published.
     """
     t = as_of_utc(as_of)
     rows = filter_trailing(obs, t, window)

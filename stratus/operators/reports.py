@@ -23,8 +23,8 @@ def run_summary(spark: SparkSession, obs: DataFrame, counts: DataFrame, as_of,
     ``counts`` is :func:`stratus.operators.load.load_counts` output; it is
     summed over all batches. Statistics come from the current conditions of
     ``obs``; averages are rounded to 2 places (ties to even), and an average of
-    exactly 0 stays 0 unless ``zero_as_null`` restores the original report's
-    NULL. Each source is a one-row aggregate read once, as a scalar subquery
+    exactly 0 stays 0 unless ``zero_as_null`` reports it as NULL for
+    consumers that expect that. Each source is a one-row aggregate read once, as a scalar subquery
     returning a struct.
     """
     t = as_of_utc(as_of)

@@ -235,7 +235,7 @@ def localize_naive_times(attached: DataFrame) -> DataFrame:
     """Read offset-less observation times in the location's own zone.
 
     The forecast service answers in city-local wall clocks without an offset,
-    which the original job labelled UTC, so rows east of UTC land in the
+    which the stored history labels UTC, so rows east of UTC land in the
     future. This gives those rows the true instant (and its UTC wall clock);
     rows with an offset, the run clock, or an unknown zone are unchanged.
     """
@@ -253,7 +253,7 @@ def transform_observations(attached: DataFrame, naive_as: str = "utc") -> DataFr
     """Matched responses flattened to the observation columns plus ``type_error``.
 
     ``naive_as`` says how an offset-less observation time is read: 'utc' (the
-    written digits taken as UTC, as the original job stored them) or
+    written digits taken as UTC, as the stored history has them) or
     'location' (the location's own zone, see :func:`localize_naive_times`).
     """
     if naive_as not in ("utc", "location"):

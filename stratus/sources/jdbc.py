@@ -1,6 +1,6 @@
 """Read and append the stored tables in an existing relational database over JDBC.
 
-The dashboard of the original deployment queries a relational database. These
+Dashboards often query a relational database rather than Parquet. These
 helpers move the location and observation tables between Parquet and such a
 database with Spark's JDBC source: appends are batched (``batchsize``) and
 written by ``num_partitions`` tasks in parallel; reads can be split on a

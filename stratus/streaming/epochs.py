@@ -25,7 +25,8 @@ def write_epoch(df: DataFrame, root: str, epoch_id: int, partition_by: list[str]
     writer.parquet(epoch_folder(root, epoch_id))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """TRUE when ``path`` exists on its file system."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
@@ -41,6 +42,6 @@ def read_epochs(spark: SparkSession, root: str, schema: T.StructType,
     for name, dtype in (partition_types or {}).items():
         full = full.add(name, dtype)
     full = full.add("epoch", T.LongType())
-    if not _exists(spark, root):
+    if not path_exists(spark, root):
         return spark.createDataFrame([], full)
     return spark.read.schema(full).option("basePath", root).parquet(root)

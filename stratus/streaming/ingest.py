@@ -27,7 +27,7 @@ from stratus.schemas import LOADED_OBSERVATION_DDL, struct_of
 from stratus.session import as_of_utc, pin_utc, spread
 from stratus.operators.analytics import LATEST_COLUMNS, latest_by_city
 from stratus.sources.versioned import committed_versions, read_latest_before, write_version
-from stratus.streaming.epochs import epoch_folder, read_epochs, write_epoch
+from stratus.streaming.epochs import epoch_folder, path_exists, read_epochs, write_epoch
 
 # Current conditions kept by the stream: the 16 columns plus the tie-breaking response_id.
 CURRENT_COLUMNS = LATEST_COLUMNS + ["response_id"]
@@ -75,19 +75,20 @@ def start_incremental_ingest(spark: SparkSession, landing_stream: DataFrame, loc
     obs_schema, quar_schema = struct_of(LOADED_OBSERVATION_DDL), struct_of(QUARANTINE_DDL)
 
     def load_batch(batch: DataFrame, epoch_id: int) -> None:
-        bounds = batch.agg(F.min("batch_id"), F.max("batch_id")).first()
-        if bounds[0] is None:
+        if batch.isEmpty():
             return
-        earlier = (
-            read_epochs(spark, obs_root, obs_schema, {"dt": T.DateType()})
-            .select("response_id", "batch_id", "epoch")
-            .unionByName(read_epochs(spark, quar_root, quar_schema)
-                         .select("response_id", "batch_id", "epoch"))
-            .where((F.col("epoch") != epoch_id) & F.col("batch_id").between(*bounds))
-            .select("response_id")
-        )
-        decoded = distinct_responses(decode_responses(spread(batch), t)).join(
-            earlier, "response_id", "left_anti")
+        decoded = distinct_responses(decode_responses(spread(batch), t))
+        if path_exists(spark, obs_root) or path_exists(spark, quar_root):
+            bounds = batch.agg(F.min("batch_id"), F.max("batch_id")).first()
+            earlier = (
+                read_epochs(spark, obs_root, obs_schema, {"dt": T.DateType()})
+                .select("response_id", "batch_id", "epoch")
+                .unionByName(read_epochs(spark, quar_root, quar_schema)
+                             .select("response_id", "batch_id", "epoch"))
+                .where((F.col("epoch") != epoch_id) & F.col("batch_id").between(*bounds))
+                .select("response_id")
+            )
+            decoded = decoded.join(earlier, "response_id", "left_anti")
         validated = validate_records(transform_observations(attach_location(decoded, locations)))
         validated = validated.persist()
         try:
