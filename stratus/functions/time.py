@@ -92,3 +92,11 @@ def local_to_utc(ts: Column, zone: Column | str) -> Column:
     """The UTC instant whose wall clock in ``zone`` equals the naive ``ts``."""
     z = F.lit(zone) if isinstance(zone, str) else zone
     return F.convert_timezone(z, F.lit("UTC"), ts).cast("timestamp")
+
+
+# Reference SQL (DuckDB): naive times of the observation table read in Asia/Kolkata,
+# which is always 5 hours 30 minutes ahead of UTC.
+LOCAL_TO_UTC_SQL = """
+SELECT id, "timestamp", ("timestamp" - INTERVAL '5 hours 30 minutes') AT TIME ZONE 'UTC' AS utc
+FROM weather_data
+"""

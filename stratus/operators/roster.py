@@ -50,3 +50,32 @@ def roster_greetings(responses: DataFrame, fallback: DataFrame,
     message = F.concat(F.col("name"), F.lit(" is currently in space flying on the "),
                        F.col("craft"), F.lit("! "), F.lit(greeting))
     return rows.withColumn("message", message)
+
+
+# Reference SQL (DuckDB) for the roster greetings with the default greeting.
+ROSTER_GREETINGS_SQL = """
+WITH parsed AS (
+  SELECT response_id,
+         CASE WHEN status = 200 AND json_valid(body) THEN
+              CASE WHEN json_type(body) = 'OBJECT' THEN body END END AS j
+  FROM roster_responses
+), usable AS (
+  SELECT response_id, j FROM parsed
+  WHERE j IS NOT NULL AND json_type(j, '$.number') IS NOT NULL AND json_type(j, '$.people') = 'ARRAY'
+), listed AS (
+  SELECT response_id, TRY_CAST(json_extract(j, '$.number') AS INTEGER) AS number,
+         unnest(json_extract(j, '$.people[*]')) AS p
+  FROM usable
+), people AS (
+  SELECT response_id, FALSE AS used_fallback, number,
+         json_extract_string(p, '$.name') AS name, json_extract_string(p, '$.craft') AS craft
+  FROM listed
+  UNION ALL
+  SELECT r.response_id, TRUE, (SELECT CAST(COUNT(*) AS INTEGER) FROM roster_fallback), f.name, f.craft
+  FROM roster_responses r, roster_fallback f
+  WHERE r.response_id NOT IN (SELECT response_id FROM usable)
+)
+SELECT response_id, used_fallback, number, name, craft,
+       name || ' is currently in space flying on the ' || craft || '! Hello! :)' AS message
+FROM people WHERE name IS NOT NULL AND craft IS NOT NULL
+"""

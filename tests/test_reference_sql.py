@@ -6,7 +6,17 @@ import os
 
 import pytest
 
-from stratus.operators import analytics, dashboard, locations, maintenance, quality, reliability, responses
+from stratus.functions import time as time_functions
+from stratus.operators import (
+    analytics,
+    dashboard,
+    locations,
+    maintenance,
+    quality,
+    reliability,
+    responses,
+    roster,
+)
 from stratus.plans import runs
 from tests.compare import diff
 from tests.conftest import tables_root
@@ -14,6 +24,8 @@ from tests.conftest import tables_root
 CASES = {
     "weather_analytics": (runs.weather_analytics, analytics.WEATHER_ANALYTICS_SQL),
     "daily_city_rollup": (runs.daily_city_rollup, analytics.DAILY_CITY_ROLLUP_SQL),
+    "local_to_utc": (runs.local_to_utc_times, time_functions.LOCAL_TO_UTC_SQL),
+    "roster_greetings": (runs.roster_greetings, roster.ROSTER_GREETINGS_SQL),
     "distinct_cities": (runs.distinct_cities, analytics.DISTINCT_CITIES_SQL),
     "latest_by_city": (runs.latest_by_city, analytics.LATEST_BY_CITY_SQL),
     "latest_summary": (runs.latest_summary, analytics.LATEST_SUMMARY_SQL),
