@@ -44,3 +44,18 @@ def transform_basic(landing: DataFrame, as_of: dt.datetime) -> DataFrame:
         F.round(F.try_variant_get(cw, "$.weathercode", "double"), 0).try_cast("int").alias("weathercode"),
         F.lit(as_of.replace(tzinfo=None)).cast("timestamp_ntz").alias("timestamp"),
     )
+
+
+# Reference SQL (DuckDB) for a basic run that passes the strict read, load time 2025-06-30T12:00Z.
+DAILY_BASIC_INGEST_SQL = """
+SELECT response_id,
+       TRY_CAST(latitude AS DOUBLE) AS latitude,
+       TRY_CAST(longitude AS DOUBLE) AS longitude,
+       CAST(json_extract(body, '$.current_weather.temperature') AS DOUBLE) AS temperature,
+       CAST(json_extract(body, '$.current_weather.windspeed') AS DOUBLE) AS windspeed,
+       CAST(json_extract(body, '$.current_weather.winddirection') AS DOUBLE) AS winddirection,
+       CAST(ROUND(CAST(json_extract(body, '$.current_weather.weathercode') AS DOUBLE)) AS INTEGER)
+         AS weathercode,
+       TIMESTAMP '2025-06-30 12:00:00' AS "timestamp"
+FROM basic_responses
+"""

@@ -41,3 +41,19 @@ def run_bootstrap(spark: SparkSession, root: str, config: DataFrame, defaults: D
         write_next(seeded, loc_root)
     publish_sql_views(read_current(spark, obs_root, OBSERVATION_DDL))
     return read_current(spark, loc_root, LOCATION_DDL)
+
+
+# Reference SQL (DuckDB): the location table after seeding, with the run clock
+# 2025-06-30T12:00Z as the new rows' load time.
+SEEDED_LOCATIONS_SQL = """
+WITH missing AS (
+  SELECT d.* FROM default_locations d
+  WHERE NOT EXISTS (SELECT 1 FROM cities_config c
+                    WHERE c.city_name = d.city_name AND c.country = d.country)
+), top AS (SELECT COALESCE(MAX(id), 0) AS top FROM cities_config)
+SELECT id, city_name, country, latitude, longitude, timezone, is_active, created_at FROM cities_config
+UNION ALL
+SELECT top.top + row_number() OVER (ORDER BY m.city_name, m.country), m.city_name, m.country,
+       m.latitude, m.longitude, m.timezone, TRUE, TIMESTAMP '2025-06-30 12:00:00'
+FROM missing m, top
+"""

@@ -56,3 +56,14 @@ def start_fetch_reliability(spark: SparkSession, landing_stream: DataFrame, root
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 hour")
     return writer.start()
+
+
+# Reference SQL (DuckDB): hourly requests and failures per key over distinct responses.
+HOURLY_FETCH_RELIABILITY_SQL = """
+SELECT city_key,
+       date_trunc('hour', fetched_at AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS window_start,
+       COUNT(*) AS requests,
+       COUNT_IF(COALESCE(status IS NULL OR status <> 200, FALSE)) AS failures
+FROM (SELECT DISTINCT response_id, city_key, status, fetched_at FROM api_responses)
+GROUP BY 1, 2
+"""

@@ -7,8 +7,12 @@ import os
 import pytest
 
 from stratus.functions import time as time_functions
+from stratus.plans import bootstrap
+from stratus.plans.daily_basic import StrictReadError
+from stratus.streaming import reliability as stream_reliability
 from stratus.operators import (
     analytics,
+    basic,
     dashboard,
     locations,
     maintenance,
@@ -26,6 +30,10 @@ CASES = {
     "daily_city_rollup": (runs.daily_city_rollup, analytics.DAILY_CITY_ROLLUP_SQL),
     "local_to_utc": (runs.local_to_utc_times, time_functions.LOCAL_TO_UTC_SQL),
     "roster_greetings": (runs.roster_greetings, roster.ROSTER_GREETINGS_SQL),
+    "stream_fetch_reliability": (runs.stream_fetch_reliability,
+                                 stream_reliability.HOURLY_FETCH_RELIABILITY_SQL),
+    "schema_bootstrap": (runs.schema_bootstrap, bootstrap.SEEDED_LOCATIONS_SQL),
+    "daily_basic_ingest": (runs.daily_basic_ingest, basic.DAILY_BASIC_INGEST_SQL),
     "distinct_cities": (runs.distinct_cities, analytics.DISTINCT_CITIES_SQL),
     "latest_by_city": (runs.latest_by_city, analytics.LATEST_BY_CITY_SQL),
     "latest_summary": (runs.latest_summary, analytics.LATEST_SUMMARY_SQL),
@@ -96,6 +104,11 @@ def _folders():
 def test_matches_reference_sql(spark, name, folder):
     tables = os.path.join(tables_root(), folder)
     run, sql = CASES[name]
+    if name == "daily_basic_ingest" and folder == "odd":
+        # The odd tables hold basic responses that break the strict read: the run must refuse.
+        with pytest.raises(StrictReadError):
+            run(spark, tables)
+        return
     assert diff(run(spark, tables), tables, sql, ordered=name in ORDERED) is None
 
 
