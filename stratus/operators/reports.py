@@ -58,3 +58,45 @@ def run_summary(spark: SparkSession, obs: DataFrame, counts: DataFrame, as_of,
         iso("latest_data_utc").alias("latest_data_utc"),
         recent.alias("total_records_24h"),
     )
+
+
+def _iso_sql(ts: str) -> str:
+    """DuckDB text of an instant as ISO with '+00:00', the fraction only when nonzero."""
+    return (f"strftime({ts} AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S') || "
+            f"CASE WHEN epoch_us({ts}) % 1000000 <> 0 "
+            f"THEN '.' || lpad(CAST(epoch_us({ts}) % 1000000 AS VARCHAR), 6, '0') ELSE '' END || '+00:00'")
+
+
+def _round_sql(x: str) -> str:
+    return f"CAST(round_even(CAST(CAST({x} AS VARCHAR) AS DECIMAL(38,10)), 2) AS DOUBLE)"
+
+
+def _run_summary_sql() -> str:
+    from stratus.operators.analytics import LATEST_SUMMARY_SQL
+    from stratus.operators.quality import RECORDS_LAST_24H_SQL
+    from stratus.operators.responses import DECODED_RESPONSES_CTE
+
+    return f"""
+WITH {DECODED_RESPONSES_CTE}, counts AS (
+  SELECT COUNT_IF(COALESCE(load_reason IS NULL, FALSE)) AS loaded_records,
+         COUNT_IF(COALESCE(load_reason IS NOT NULL, FALSE)) AS failed_records,
+         COUNT(*) AS total_records
+  FROM validated
+), summary AS ({LATEST_SUMMARY_SQL}), recent AS ({RECORDS_LAST_24H_SQL})
+SELECT '2025-06-30T12:00:00+00:00' AS etl_timestamp_utc,
+       '2025-06-30T12:00:00' AS etl_timestamp_local,
+       counts.loaded_records, counts.failed_records, counts.total_records,
+       summary.total_cities,
+       {_round_sql('summary.avg_temperature')} AS avg_temperature,
+       summary.min_temperature, summary.max_temperature,
+       {_round_sql('summary.avg_humidity')} AS avg_humidity,
+       {_round_sql('summary.avg_pressure')} AS avg_pressure,
+       {_iso_sql('summary.earliest_data_utc')} AS earliest_data_utc,
+       {_iso_sql('summary.latest_data_utc')} AS latest_data_utc,
+       recent.records AS total_records_24h
+FROM counts, summary, recent
+"""
+
+
+# Reference SQL (DuckDB) for the run report with the run clock 2025-06-30T12:00Z.
+RUN_SUMMARY_SQL = _run_summary_sql()

@@ -18,6 +18,7 @@ from stratus.operators import (
     maintenance,
     quality,
     reliability,
+    reports,
     responses,
     roster,
 )
@@ -34,6 +35,7 @@ CASES = {
                                  stream_reliability.HOURLY_FETCH_RELIABILITY_SQL),
     "schema_bootstrap": (runs.schema_bootstrap, bootstrap.SEEDED_LOCATIONS_SQL),
     "daily_basic_ingest": (runs.daily_basic_ingest, basic.DAILY_BASIC_INGEST_SQL),
+    "run_summary": (runs.run_summary, reports.RUN_SUMMARY_SQL),
     "distinct_cities": (runs.distinct_cities, analytics.DISTINCT_CITIES_SQL),
     "latest_by_city": (runs.latest_by_city, analytics.LATEST_BY_CITY_SQL),
     "latest_summary": (runs.latest_summary, analytics.LATEST_SUMMARY_SQL),
