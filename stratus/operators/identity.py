@@ -63,3 +63,22 @@ def location_identity_groups(config: DataFrame, max_rounds: int = 64,
     edges.unpersist()
     return labels.join(sizes, "label").select(
         "id", F.col("label").alias("group_id"), "group_size")
+
+
+# Reference SQL (DuckDB): groups as transitive reachability over rows that share a
+# key or exact coordinates. Quadratic in a group's size, so only for small tables.
+LOCATION_IDENTITY_GROUPS_SQL = """
+WITH RECURSIVE hubs AS (
+  SELECT id, 'k:' || replace(lower(city_name), ' ', '_') AS hub FROM cities_config
+  UNION ALL
+  SELECT id, 'c:' || CAST(latitude + 0.0 AS VARCHAR) || ',' || CAST(longitude + 0.0 AS VARCHAR)
+  FROM cities_config
+), links AS (
+  SELECT DISTINCT a.id AS src, b.id AS dst FROM hubs a JOIN hubs b ON a.hub = b.hub
+), reach(src, dst) AS (
+  SELECT src, dst FROM links
+  UNION
+  SELECT r.src, l.dst FROM reach r JOIN links l ON r.dst = l.src
+)
+SELECT src AS id, MIN(dst) AS group_id, COUNT(DISTINCT dst) AS group_size FROM reach GROUP BY src
+"""

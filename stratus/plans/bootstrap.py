@@ -57,3 +57,11 @@ SELECT top.top + row_number() OVER (ORDER BY m.city_name, m.country), m.city_nam
        m.latitude, m.longitude, m.timezone, TRUE, TIMESTAMP '2025-06-30 12:00:00'
 FROM missing m, top
 """
+
+# Reference SQL (DuckDB): the row count of each published view.
+PUBLISHED_VIEW_ROWS_SQL = """
+SELECT 'latest_weather_by_city' AS view, COUNT(*) AS rows
+FROM (SELECT DISTINCT city_name FROM weather_data)
+UNION ALL
+SELECT 'weather_analytics', COUNT(*) FROM (SELECT DISTINCT city_name, country FROM weather_data)
+"""

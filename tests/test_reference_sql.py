@@ -14,6 +14,7 @@ from stratus.operators import (
     analytics,
     basic,
     dashboard,
+    identity,
     locations,
     maintenance,
     quality,
@@ -36,6 +37,8 @@ CASES = {
     "schema_bootstrap": (runs.schema_bootstrap, bootstrap.SEEDED_LOCATIONS_SQL),
     "daily_basic_ingest": (runs.daily_basic_ingest, basic.DAILY_BASIC_INGEST_SQL),
     "run_summary": (runs.run_summary, reports.RUN_SUMMARY_SQL),
+    "publish_sql_views": (runs.publish_sql_views, bootstrap.PUBLISHED_VIEW_ROWS_SQL),
+    "location_identity_groups": (runs.location_identity_groups, identity.LOCATION_IDENTITY_GROUPS_SQL),
     "distinct_cities": (runs.distinct_cities, analytics.DISTINCT_CITIES_SQL),
     "latest_by_city": (runs.latest_by_city, analytics.LATEST_BY_CITY_SQL),
     "latest_summary": (runs.latest_summary, analytics.LATEST_SUMMARY_SQL),
