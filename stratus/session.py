@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: The run clock used when a caller gives none: noon UTC on the last day of the data.
 DEFAULT_AS_OF = dt.datetime(2025, 6, 30, 12, 0, 0, tzinfo=dt.timezone.utc)
@@ -43,8 +44,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and written tables.
 
     Read from the session (``spark.checkpoint.dir`` or the context's checkpoint
-    directory). Only when neither is set, as in a local test session, a fresh
-    folder is created and registered as the checkpoint directory.
+    directory). When neither is set, a local session gets a fresh temporary
+    folder, registered as the checkpoint directory. On a cluster the executors
+    would each write to their own disk, so a missing setting is an error there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -52,6 +54,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not re.match(r"local(\[[^-]*\])?$", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="stratus-checkpoint-")
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")
@@ -63,6 +67,26 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/stratus-runs/{name}-{stamp}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a new folder under the checkpoint root and read back.
+
+    Cuts the lineage like a checkpoint: a lost executor costs no recomputation
+    of what led to the table. Unlike a checkpoint it is computed once, later
+    reads prune columns, and its true size is known to the planner, so a small
+    table is broadcast by Spark's own threshold and a large one is not.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling run has made itself."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def spread(df, minimum: int | None = None):
     """Spread a narrow scan over at least the session's parallelism before costly row work.
 
