@@ -13,7 +13,7 @@ from stratus.session import stored
 #: Odd base of the rolling hashes; arithmetic is modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
 #: Words of the shorter windows that anchor the long ones.
-ANCHOR = 10
+ANCHOR = 24
 
 
 def _inverse(odd: int) -> int:
@@ -39,7 +39,7 @@ def window_anchors(words: np.ndarray, width: int) -> np.ndarray:
     """For every window of ``width`` words the smallest hash of the shorter windows in it.
 
     Equal windows have equal anchors, and neighbouring windows mostly share
-    theirs, so a text has about a twentieth as many anchors as windows.
+    theirs, so a text has far fewer anchors than windows.
     """
     least = window_hashes(words, min(ANCHOR, width))
     span, need = 1, width - min(ANCHOR, width) + 1
@@ -68,27 +68,28 @@ def _hashed(text: bytes | None, known: _Words) -> np.ndarray:
 def _anchors(text: Column, width: int) -> Column:
     def batch(texts: pa.Array) -> pa.Array:
         known = _Words()
-        return pa.array([np.unique(window_anchors(_hashed(t.as_py(), known), width)).view(np.int64) for t in texts],
-                        pa.list_(pa.int64()))
+        return _lists([np.unique(window_anchors(_hashed(t.as_py(), known), width)).view(np.int64) for t in texts])
 
     return F.arrow_udf(batch, "array<long>")(text.cast("binary"))
 
 
-def _anchored_windows(text: Column, anchors: Column, width: int) -> Column:
-    """Array of (start, hash) for the windows whose anchor is listed."""
-    kind = pa.list_(pa.struct([("start", pa.int64()), ("hash", pa.int64())]))
+def _lists(rows: list[np.ndarray]) -> pa.Array:
+    """Array of lists of 64-bit integers."""
+    ends = np.cumsum([0, *map(len, rows)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *rows])))
+
 
+def _anchored_windows(text: Column, anchors: Column, width: int) -> Column:
+    """Distinct hashes of the windows whose anchor is listed."""
     def batch(texts: pa.Array, wanted: pa.Array) -> pa.Array:
         known, rows = _Words(), []
         for t, w in zip(texts, wanted):
             words = _hashed(t.as_py(), known)
-            starts = np.flatnonzero(np.isin(window_anchors(words, width), w.values.to_numpy().view(np.uint64)))
-            hashes = window_hashes(words, width)[starts].view(np.int64)
-            rows.append(pa.StructArray.from_arrays([pa.array(starts, pa.int64()), pa.array(hashes)], ["start", "hash"]))
-        ends = np.cumsum([0, *map(len, rows)])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.concat_arrays(rows)) if rows else pa.array([], kind)
+            listed = np.isin(window_anchors(words, width), w.values.to_numpy().view(np.uint64))
+            rows.append(np.unique(window_hashes(words, width)[listed]).view(np.int64))
+        return _lists(rows)
 
-    return F.arrow_udf(batch, "array<struct<start: long, hash: long>>")(text.cast("binary"), anchors)
+    return F.arrow_udf(batch, "array<long>")(text.cast("binary"), anchors)
 
 
 def merge_windows(starts: np.ndarray, width: int) -> list[tuple[int, int]]:
@@ -101,23 +102,27 @@ def merge_windows(starts: np.ndarray, width: int) -> list[tuple[int, int]]:
                     (starts[np.concatenate([gaps, [len(starts) - 1]])] + width).tolist()))
 
 
-def _cut(text: Column, starts: Column, width: int) -> Column:
-    """Struct of the words that stay (joined by one space), their number before, and the number removed."""
+def _cut(text: Column, repeats: Column, width: int) -> Column:
+    """Struct of the words that stay without the windows whose hashes are listed, joined by one space, their
+    number before, and the number removed."""
     kind = pa.struct([("kept", pa.string()), ("n_words", pa.int64()), ("n_removed", pa.int64())])
 
     def batch(texts: pa.Array, found: pa.Array) -> pa.Array:
-        rows = []
-        for t, s in zip(texts, found):
+        known, rows = _Words(), []
+        for t, gone in zip(texts, found):
             words, removed = (t.as_py() or b"").split(), 0
-            total = len(words)
-            for start, end in reversed(merge_windows(s.values.to_numpy(), width) if s.is_valid else []):
+            total, starts = len(words), np.zeros(0, int)
+            if gone.is_valid:
+                hashes = window_hashes(_hashed(t.as_py(), known), width)
+                starts = np.flatnonzero(np.isin(hashes, gone.values.to_numpy().view(np.uint64)))
+            for start, end in reversed(merge_windows(starts, width)):
                 del words[start:end]
                 removed += end - start
             rows.append((b" ".join(words).decode(), total, removed))
         columns = zip(*rows) if rows else ([], [], [])
         return pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(columns, kind)], fields=list(kind))
 
-    return F.arrow_udf(batch, "kept string, n_words long, n_removed long")(text.cast("binary"), starts)
+    return F.arrow_udf(batch, "kept string, n_words long, n_removed long")(text.cast("binary"), repeats)
 
 
 def remove_repeated_passages(docs: DataFrame, width: int = 50) -> DataFrame:
@@ -137,19 +142,18 @@ def remove_repeated_passages(docs: DataFrame, width: int = 50) -> DataFrame:
     all windows with such an anchor are then counted, each with its first
     document. Common passages are combined before they move.
     """
-    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("version"))
+    texts = docs.select("doc_id", "text")
     anchors = stored(texts.where("doc_id IS NOT NULL").select(
-        "doc_id", "version", F.explode(_anchors(F.col("text"), width)).alias("anchor")), "passage-anchors")
+        "doc_id", F.explode(_anchors(F.col("text"), width)).alias("anchor")), "passage-anchors")
     common = anchors.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where(
         "low < high").select("anchor")
-    wanted = anchors.join(common, "anchor", "left_semi").groupBy("doc_id", "version").agg(
-        F.collect_set("anchor").alias("anchors"))
-    windows = stored(texts.join(wanted, ["doc_id", "version"]).select(
-        "doc_id", "version", F.explode(_anchored_windows(F.col("text"), F.col("anchors"), width)).alias("w")).select(
-        "doc_id", "version", "w.start", "w.hash"), "passage-windows")
-    first = windows.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where(
-        "first < last").select("hash", "first")
-    repeats = stored(windows.join(first, "hash").where("doc_id > first").groupBy("doc_id", "version").agg(
-        F.collect_set("start").alias("starts")), "passage-repeats")
-    return texts.join(repeats, ["doc_id", "version"], "left").select(
-        "doc_id", _cut(F.col("text"), F.col("starts"), width).alias("cut")).select("doc_id", "cut.*")
+    wanted = anchors.join(common, "anchor", "left_semi").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
+    windows = stored(texts.join(wanted, "doc_id").select(
+        "doc_id", F.explode(_anchored_windows(F.col("text"), F.col("anchors"), width)).alias("window")),
+        "passage-windows")
+    first = windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where(
+        "first < last").select("window", "first")
+    repeats = stored(windows.join(first, "window").where("doc_id > first").groupBy("doc_id").agg(
+        F.collect_set("window").alias("windows")), "passage-repeats")
+    return texts.join(repeats, "doc_id", "left").select(
+        "doc_id", _cut(F.col("text"), F.col("windows"), width).alias("cut")).select("doc_id", "cut.*")
