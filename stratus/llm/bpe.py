@@ -20,7 +20,7 @@ REMEMBERED = 600_000
 #: Tree cells that are worked on at once.
 CELLS = 1 << 21
 
-_NONE = np.iinfo(np.int64).max
+_NONE = np.iinfo(np.int32).max
 
 
 def _byte_letters() -> list[str]:
@@ -41,6 +41,7 @@ class Vocabulary:
         added = {t["content"]: t["id"] for t in rules["added_tokens"]}
         self.tokens = dict(map(reversed, (ids | added).items()))
         self.added = added
+        self.added_bytes = [token.encode().lower() for token in added]
         self.split_added = regex.compile("(" + "|".join(map(regex.escape, added)) + ")") if added else None
         split = next(s for s in rules["pre_tokenizer"]["pretokenizers"] if s["type"] == "Split")
         self.pieces = regex.compile(split["pattern"]["Regex"]).findall
@@ -76,11 +77,13 @@ class Vocabulary:
         tokens[rows, lengths - 1] = self.last[[p[-1] for p in pieces]]
         after = np.tile(np.arange(1, width + 2), (len(pieces), 1))
         before = after - 2
-        tree = np.full((len(pieces), 2 * width), _NONE)
+        small = len(self.pairs) * width < _NONE
+        none = _NONE if small else np.iinfo(np.int64).max
+        tree = np.full((len(pieces), 2 * width), none, np.int32 if small else np.int64)
         paired = np.arange(width) < lengths[:, None] - 1
         ranks = self.ranks(tokens[:, :-1][paired], tokens[:, 1:][paired])
         places = np.broadcast_to(np.arange(width), paired.shape)[paired]
-        tree[:, width:][paired] = np.where(ranks == _NONE, _NONE, ranks * width + places)
+        tree[:, width:][paired] = np.where(ranks == _NONE, none, ranks * width + places)
         level = width
         while level > 1:
             tree[:, level // 2:level] = np.minimum(tree[:, level:2 * level:2], tree[:, level + 1:2 * level:2])
@@ -89,7 +92,7 @@ class Vocabulary:
         alive[:, :width] = inside
         alive[:, width] = False
 
-        def put(r: np.ndarray, at: np.ndarray, value: np.ndarray) -> None:
+        def put(r: np.ndarray, at: np.ndarray, value: np.ndarray | int) -> None:
             node = at + width
             tree[r, node] = value
             while node[0] > 1:
@@ -100,10 +103,10 @@ class Vocabulary:
             follower = after[r, at]
             exists = follower < lengths[r]
             rank = self.ranks(tokens[r, at], tokens[r, np.where(exists, follower, 0)])
-            return np.where(exists & (rank != _NONE), np.where(rank == _NONE, 0, rank) * width + at, _NONE)
+            return np.where(exists & (rank != _NONE), rank * width + at, none)
 
         root = 1
-        rows = rows[tree[:, root] != _NONE]
+        rows = rows[tree[:, root] != none]
         while len(rows):
             rank, at = np.divmod(tree[rows, root], width)
             gone = after[rows, at]
@@ -112,13 +115,13 @@ class Vocabulary:
             alive[rows, gone] = False
             after[rows, at] = follower
             before[rows, np.minimum(follower, width)] = at
-            put(rows, gone, np.full(len(rows), _NONE))
+            put(rows, gone, none)
             put(rows, at, rank_at(rows, at))
             previous = before[rows, at]
             some = previous >= 0
             if some.any():
                 put(rows[some], previous[some], rank_at(rows[some], previous[some]))
-            rows = rows[tree[rows, root] != _NONE]
+            rows = rows[tree[rows, root] != none]
         flat = tokens[alive].astype(np.int32).tobytes()
         ends = 4 * np.cumsum(alive.sum(axis=1))
         return [flat[a:b] for a, b in zip([0, *ends[:-1]], ends)]
@@ -150,13 +153,18 @@ class Vocabulary:
                 found += self.pieces(part.lower())
         return found
 
+    def _folded(self, text: bytes) -> bytes:
+        """The text with A-Z in lower case, so that fewer words are new, unless that could make an added token."""
+        folded = text.lower()
+        return text if any(token in folded for token in self.added_bytes) else folded
+
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """Token ids of each UTF-8 text.
 
         Pieces never reach across white space, so each word between white space
         is encoded once and then remembered.
         """
-        split = [text.split() for text in texts]
+        split = [self._folded(text).split() for text in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
         new = {word: self.split(word.decode()) for word in set().union(*split).difference(self.known)}
