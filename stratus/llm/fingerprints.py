@@ -12,16 +12,36 @@ from pyspark.sql.window import Window
 #: A 64-bit fingerprint is read as a ring of four 16-bit segments.
 SEGMENTS, WIDTH = 4, 16
 
-#: Hashes whose bits are counted at once, so that a very long text needs no more memory.
-BLOCK = 65_536
+#: For each byte its eight bits, highest first, as the bytes of one integer: adding these counts eight bits at once.
+_SPREAD = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view(np.uint64)[:, 0]
+#: Hashes that are added before a count could leave its byte.
+_RUN = 255
+#: Hashes that are counted at once, so that a very long text needs no more memory.
+BLOCK = 65_520
+
+
+def majority_prints(hashes: np.ndarray, lengths: np.ndarray) -> list[int]:
+    """A signed 64-bit integer for each run of unsigned hashes: its bits are those set in over half of the run.
+
+    ``lengths`` are those of the runs, one after the other, none empty.
+    """
+    pieces = -(-lengths // _RUN)
+    first = np.cumsum(pieces) - pieces
+    inside = np.arange(pieces.sum()) - np.repeat(first, pieces)
+    starts = np.repeat(np.cumsum(lengths) - lengths, pieces) + inside * _RUN
+    sums = np.add.reduceat(_SPREAD[hashes.astype(">u8").view(np.uint8).reshape(-1, 8)], starts, axis=0)
+    counts = np.add.reduceat(sums.view(np.uint8).reshape(-1, 64), first, axis=0, dtype=np.int64)
+    return np.packbits(2 * counts > lengths[:, None], axis=1).view(">i8")[:, 0].tolist()
 
 
 def majority_bits(hashes: np.ndarray) -> int:
-    """The signed 64-bit integer whose bits are those set in over half of the unsigned hashes."""
+    """:func:`majority_prints` of a single run of any length."""
+    if len(hashes) <= BLOCK:
+        return majority_prints(hashes, np.array([len(hashes)]))[0]
     counts = np.zeros(64, np.int64)
     for at in range(0, len(hashes), BLOCK):
-        block = np.ascontiguousarray(hashes[at:at + BLOCK], dtype=">u8")
-        counts += np.unpackbits(block.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.int64)
+        block = hashes[at:at + BLOCK].astype(">u8").view(np.uint8)
+        counts += np.unpackbits(block).reshape(-1, 64).sum(axis=0, dtype=np.int64)
     return int(np.packbits(2 * counts > len(hashes)).view(">i8")[0])
 
 
@@ -42,6 +62,12 @@ def shared_segment_keys(fingerprint: str) -> str:
     return f"array({', '.join(keys)})"
 
 
+def first_shared_pair(a: int, b: int) -> int:
+    """Number of the first key that two fingerprints share; -1 if they share none."""
+    same = [not (a ^ b) >> WIDTH * i & (1 << WIDTH) - 1 for i in range(SEGMENTS)]
+    return next((n for n, (i, j) in enumerate(combinations(range(SEGMENTS), 2)) if same[i] and same[j]), -1)
+
+
 def close_fingerprints(fingerprints: DataFrame, max_bits: int = 2) -> DataFrame:
     """Links (a, b) that join all fingerprints differing in at most ``max_bits`` (0, 1 or 2) bits.
 
@@ -55,9 +81,10 @@ def close_fingerprints(fingerprints: DataFrame, max_bits: int = 2) -> DataFrame:
        (:func:`shared_segment_keys`) with a different fingerprint.
     2. The full check of the bits: two fingerprints differ in at most two bits
        exactly if flipping at most one bit in each can make them equal. Each
-       candidate is listed under itself and its 64 neighbours, and all that
-       meet there, at most 65, are linked to the smallest. For one bit, only
-       what meets a fingerprint that is itself present is linked.
+       candidate is listed under itself and under its neighbours that differ
+       in one bit outside the segments it shares, and all that meet there, at
+       most 65, are linked to the smallest. For one bit, only what meets a
+       fingerprint that is itself present is linked.
     """
     if max_bits not in (0, 1, 2):
         raise ValueError("max_bits must be 0, 1 or 2")
@@ -67,8 +94,10 @@ def close_fingerprints(fingerprints: DataFrame, max_bits: int = 2) -> DataFrame:
         return fingerprints.select("a", F.col("a").alias("b")).where(F.lit(False))
     keys = fingerprints.select("a", F.explode(F.expr(shared_segment_keys("a"))).alias("key"))
     shared = keys.groupBy("key").agg(F.min("a").alias("low"), F.max("a").alias("high")).where("low < high")
-    candidates = keys.join(shared.select("key"), "key", "left_semi").select("a").distinct()
-    met = candidates.select("a", F.explode(F.expr(
-        "transform(sequence(-1, 63), bit -> if(bit < 0, a, a ^ shiftleft(1L, bit)))")).alias("meeting"))
+    candidates = keys.join(shared.select("key"), "key", "left_semi")
+    flips = [[0] + [1 << b if b < 63 else -(1 << 63) for b in range(64) if b // WIDTH not in pair]
+             for pair in combinations(range(SEGMENTS), 2)]
+    outside = F.array(*(F.array(*map(F.lit, some)) for some in flips))[F.shiftright("key", 2 * WIDTH).cast("int")]
+    met = candidates.select("a", F.explode(outside).alias("flip")).selectExpr("a", "a ^ flip AS meeting")
     centre = F.min("a" if max_bits == 2 else F.when(F.col("a") == F.col("meeting"), F.col("a")))
     return met.select("a", centre.over(Window.partitionBy("meeting")).alias("b")).where("a != b").distinct()
