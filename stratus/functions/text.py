@@ -21,13 +21,15 @@ def shortest_decimal_text(x: Column) -> Column:
 
     Plain notation with at least one digit after the point (2.0, -0.1278).
     Spark's own rendering switches to scientific notation below 1e-3 and from
-    1e7; those values are rendered through an exact decimal instead.
+    1e7. For small values the point is then moved in the text, so no digit is
+    lost; large ones are rendered through an exact decimal.
     """
     s = x.cast("string")
-    plain = F.regexp_replace(
-        F.regexp_replace(x.cast("decimal(38,20)").cast("string"), "0+$", ""), r"\.$", ".0"
-    )
-    return F.when(s.contains("E"), plain).otherwise(s)
+    digits = F.regexp_replace(F.regexp_replace(s, r"E.*|[-.]", ""), "0+$", "")
+    zeros = F.regexp_extract(s, r"E-(\d+)", 1).try_cast("int") - 1
+    small = F.concat(F.when(x < 0, "-").otherwise(""), F.lit("0."), F.repeat(F.lit("0"), zeros), digits)
+    large = F.regexp_replace(F.regexp_replace(s.try_cast("decimal(38,10)").cast("string"), "0+$", ""), r"\.$", ".0")
+    return F.when(s.contains("E-"), small).when(s.contains("E"), large).otherwise(s)
 
 
 def iso_instant_text(ts: Column) -> Column:

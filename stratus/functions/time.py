@@ -91,6 +91,7 @@ def is_known_zone(zone: Column) -> Column:
 def local_to_utc(ts: Column, zone: Column | str) -> Column:
     """The UTC instant whose wall clock in ``zone`` equals the naive ``ts``."""
     z = F.lit(zone) if isinstance(zone, str) else zone
+    z = F.when(z == "ROC", "Asia/Taipei").otherwise(z)  # an alias that the JVM lacks
     return F.convert_timezone(z, F.lit("UTC"), ts).cast("timestamp")
 
 

@@ -13,19 +13,6 @@ LATEST_COLUMNS = [
 ]
 
 
-def exact_avg(c: str) -> Column:
-    """Mean of a measure, summed exactly as DECIMAL(18,6) and divided once.
-
-    Floating-point sums depend on how rows fall into partitions; an exact
-    decimal sum gives the same result on any cluster layout. Measures carry at
-    most a few decimals, well inside six. NULLs are skipped; an all-NULL group
-    gives NULL.
-    """
-    return F.try_divide(
-        F.sum(F.col(c).cast("decimal(18,6)")).cast("double"), F.count(c)
-    )
-
-
 def newest_first_key(ts: str = "timestamp_utc", tie: str = "id") -> Column:
     """Ordering key under which the newest row is the greatest.
 
@@ -54,12 +41,12 @@ def latest_by_city(obs: DataFrame, columns: list[str] | None = None, tie: str =
 def weather_analytics(obs: DataFrame) -> DataFrame:
     """Per exact (city_name, country): averages, extremes, row count, first and last naive time."""
     return obs.groupBy("city_name", "country").agg(
-        exact_avg("temperature").alias("avg_temperature"),
+        F.avg("temperature").alias("avg_temperature"),
         F.min("temperature").alias("min_temperature"),
         F.max("temperature").alias("max_temperature"),
-        exact_avg("humidity").alias("avg_humidity"),
-        exact_avg("pressure").alias("avg_pressure"),
-        exact_avg("windspeed").alias("avg_windspeed"),
+        F.avg("humidity").alias("avg_humidity"),
+        F.avg("pressure").alias("avg_pressure"),
+        F.avg("windspeed").alias("avg_windspeed"),
         F.count(F.lit(1)).alias("record_count"),
         F.min("timestamp").alias("first_record"),
         F.max("timestamp").alias("last_record"),
@@ -75,11 +62,11 @@ def latest_summary(latest: DataFrame) -> DataFrame:
     """One-row summary over current conditions; an empty input gives 0 and NULLs."""
     return latest.agg(
         F.count(F.lit(1)).alias("total_cities"),
-        exact_avg("temperature").alias("avg_temperature"),
+        F.avg("temperature").alias("avg_temperature"),
         F.min("temperature").alias("min_temperature"),
         F.max("temperature").alias("max_temperature"),
-        exact_avg("humidity").alias("avg_humidity"),
-        exact_avg("pressure").alias("avg_pressure"),
+        F.avg("humidity").alias("avg_humidity"),
+        F.avg("pressure").alias("avg_pressure"),
         F.min("timestamp_utc").alias("earliest_data_utc"),
         F.max("timestamp_utc").alias("latest_data_utc"),
     )
@@ -107,8 +94,8 @@ def daily_city_rollup(obs: DataFrame) -> DataFrame:
         .agg(
             F.min("temperature").alias("min_temperature"),
             F.max("temperature").alias("max_temperature"),
-            exact_avg("temperature").alias("avg_temperature"),
-            exact_avg("humidity").alias("avg_humidity"),
+            F.avg("temperature").alias("avg_temperature"),
+            F.avg("humidity").alias("avg_humidity"),
             F.count(F.lit(1)).alias("observations"),
         )
     )
@@ -117,18 +104,14 @@ def daily_city_rollup(obs: DataFrame) -> DataFrame:
 # Reference SQL (DuckDB, tables registered as views under their names) stating
 # what the queries above return with their default parameters.
 
-def _exact_avg_sql(c: str) -> str:
-    return f"CAST(SUM(CAST({c} AS DECIMAL(18,6))) AS DOUBLE) / NULLIF(COUNT({c}), 0)"
-
-
 WEATHER_ANALYTICS_SQL = f"""
 SELECT city_name, country,
-       {_exact_avg_sql('temperature')} AS avg_temperature,
+       AVG(temperature) AS avg_temperature,
        MIN(temperature) AS min_temperature,
        MAX(temperature) AS max_temperature,
-       {_exact_avg_sql('humidity')} AS avg_humidity,
-       {_exact_avg_sql('pressure')} AS avg_pressure,
-       {_exact_avg_sql('windspeed')} AS avg_windspeed,
+       AVG(humidity) AS avg_humidity,
+       AVG(pressure) AS avg_pressure,
+       AVG(windspeed) AS avg_windspeed,
        COUNT(*) AS record_count,
        MIN("timestamp") AS first_record,
        MAX("timestamp") AS last_record
@@ -153,11 +136,11 @@ FROM (
 
 LATEST_SUMMARY_SQL = f"""
 SELECT COUNT(*) AS total_cities,
-       {_exact_avg_sql('temperature')} AS avg_temperature,
+       AVG(temperature) AS avg_temperature,
        MIN(temperature) AS min_temperature,
        MAX(temperature) AS max_temperature,
-       {_exact_avg_sql('humidity')} AS avg_humidity,
-       {_exact_avg_sql('pressure')} AS avg_pressure,
+       AVG(humidity) AS avg_humidity,
+       AVG(pressure) AS avg_pressure,
        MIN(timestamp_utc) AS earliest_data_utc,
        MAX(timestamp_utc) AS latest_data_utc
 FROM ({LATEST_BY_CITY_SQL}) latest
@@ -167,8 +150,8 @@ DAILY_CITY_ROLLUP_SQL = f"""
 SELECT city_name, country, CAST(timestamp_utc AT TIME ZONE 'UTC' AS DATE) AS day,
        MIN(temperature) AS min_temperature,
        MAX(temperature) AS max_temperature,
-       {_exact_avg_sql('temperature')} AS avg_temperature,
-       {_exact_avg_sql('humidity')} AS avg_humidity,
+       AVG(temperature) AS avg_temperature,
+       AVG(humidity) AS avg_humidity,
        COUNT(*) AS observations
 FROM weather_data WHERE timestamp_utc IS NOT NULL
 GROUP BY 1, 2, 3

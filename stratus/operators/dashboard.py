@@ -108,7 +108,7 @@ def series_wide(obs: DataFrame, start, end, cities: Sequence[str], measure: str
 
 def round_half_away(x, places: int = 1):
     """Round half away from zero on the shortest decimal text of a double (1.45 gives 1.5)."""
-    return F.round(x.cast("string").cast("decimal(38,10)"), places).cast("double")
+    return F.coalesce(F.round(x.cast("string").try_cast("decimal(38,20)"), places).cast("double"), x)
 
 
 def latest_conditions(obs: DataFrame, cities=None) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratus.functions.text import city_key
-from stratus.session import checkpoint_root
+from stratus.operators.components import connected_components
 
 
 def _link_edges(config: DataFrame) -> DataFrame:
@@ -24,43 +24,19 @@ def _link_edges(config: DataFrame) -> DataFrame:
         F.col("hub").isNotNull())
 
 
-def location_identity_groups(config: DataFrame, max_rounds: int = 64,
-                             checkpoint_every: int = 4) -> DataFrame:
+def location_identity_groups(config: DataFrame) -> DataFrame:
     """Per configured row: group_id (smallest id in its group) and group_size.
 
-    Minimum-label propagation over the row-hub graph: every hub takes the
-    smallest label of its rows, every row the smallest label of its hubs, until
-    no label changes. Each round is two aggregations that combine map-side, so
-    a hub shared by a third of all rows costs one partial minimum per task. The
-    lineage is cut with a reliable checkpoint every few rounds, and the loop
-    stops on convergence (the number of rounds grows with the diameter of a
-    group, not with the table).
+    Each row is linked to the smallest id that shares a hub with it, so a hub
+    with a third of all rows costs one partial minimum per task and one link
+    per row, and the linked rows are joined into connected components.
     """
-    checkpoint_root(config.sparkSession)
-    edges = _link_edges(config).cache()
-    labels = config.select("id", F.col("id").alias("label"))
-    previous = None
-    for round_no in range(1, max_rounds + 1):
-        hub_labels = edges.join(labels, "id").groupBy("hub").agg(F.min("label").alias("hl"))
-        row_labels = edges.join(hub_labels, "hub").groupBy("id").agg(F.min("hl").alias("nl"))
-        updated = labels.join(row_labels, "id", "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"),
-            (F.col("nl") < F.col("label")).alias("_changed"))
-        if round_no % checkpoint_every == 0:
-            updated = updated.checkpoint()
-        else:
-            updated = updated.cache()
-        changed = updated.where(F.col("_changed")).limit(1).count() > 0
-        if previous is not None:
-            previous.unpersist()
-        previous = updated
-        labels = updated.select("id", "label")
-        if not changed:
-            break
-    else:
-        raise RuntimeError(f"location groups did not converge in {max_rounds} rounds")
+    edges = _link_edges(config)
+    first = edges.groupBy("hub").agg(F.min("id").alias("first"))
+    components = connected_components(edges.join(first, "hub").select("id", "first"))
+    labels = config.select("id").join(components, F.col("id") == F.col("node"), "left").select(
+        "id", F.coalesce("component", "id").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    edges.unpersist()
     return labels.join(sizes, "label").select(
         "id", F.col("label").alias("group_id"), "group_size")
 

@@ -13,7 +13,7 @@ from stratus.session import as_of_utc
 
 def round_half_even(x, places: int = 2):
     """Round ties to even on the shortest decimal text of a double (2.675 gives 2.68)."""
-    return F.bround(x.cast("string").cast("decimal(38,10)"), places).cast("double")
+    return F.coalesce(F.bround(x.cast("string").try_cast("decimal(38,20)"), places).cast("double"), x)
 
 
 def run_summary(spark: SparkSession, obs: DataFrame, counts: DataFrame, as_of,

@@ -18,10 +18,12 @@ def pin_utc(spark: SparkSession) -> SparkSession:
 
     Wall-clock columns (TIMESTAMP_NTZ) and instants (TIMESTAMP) are converted
     into each other throughout the library; these conversions use the session
-    zone, so every job runs with it set to UTC.
+    zone, so every job runs with it set to UTC. A response body that repeats a
+    key is valid JSON; its last value counts.
     """
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 

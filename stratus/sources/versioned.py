@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stratus.schemas import struct_of
 
-_VERSION = re.compile(r"^v(\d{6})$")
+_VERSION = re.compile(r"^v(\d{6,})$")
 
 
 def _fs(spark: SparkSession, path: str):
