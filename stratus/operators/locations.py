@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratus.functions.text import city_key
+from stratus.functions.time import is_known_zone
+from stratus.schemas import MAX_LENGTH
 
 LOCATION_COLUMNS = ["city_key", "id", "city_name", "country", "latitude", "longitude", "timezone"]
 
@@ -77,6 +79,29 @@ def location_key_conflicts(config: DataFrame) -> DataFrame:
     )
 
 
+def location_audit(config: DataFrame, landing: DataFrame) -> DataFrame:
+    """Problems of active locations before they are polled: (id, problem, city_name), one row per problem.
+
+    'out_of_range' coordinates, an 'unknown_zone', text that is 'too_long' for
+    the observation table, a row 'overwritten' by another of the same key, and
+    a polled row whose key was 'never_answered' with status 200.
+    """
+    rows = config.where("is_active").withColumn("city_key", city_key("city_name"))
+    polled = active_locations(config).select("id", F.lit(True).alias("polled"))
+    answered = landing.where("status = 200").select("city_key", F.lit(True).alias("answered")).distinct()
+    problems = {
+        "out_of_range": "NOT (latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180)",
+        "unknown_zone": ~is_known_zone(F.col("timezone")),
+        "too_long": " OR ".join(f"char_length({c}) > {limit}" for c, limit in MAX_LENGTH.items()),
+        "overwritten": "polled IS NULL",
+        "never_answered": "polled AND answered IS NULL",
+    }
+    found = F.array_compact(F.array(*(
+        F.when(F.expr(c) if isinstance(c, str) else c, F.lit(name)) for name, c in problems.items())))
+    return rows.join(polled, "id", "left").join(answered, "city_key", "left").select(
+        "id", F.explode(found).alias("problem"), "city_name")
+
+
 def seed_locations(config: DataFrame, defaults: DataFrame,
                    created_at: dt.datetime | None = None) -> DataFrame:
     """Add each default whose (city_name, country) is not configured yet; idempotent.

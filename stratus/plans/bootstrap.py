@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stratus.operators.analytics import latest_by_city, weather_analytics
 from stratus.operators.locations import seed_locations
-from stratus.schemas import LOCATION_DDL, OBSERVATION_DDL, struct_of
+from stratus.plans.observations import append_observations
+from stratus.schemas import LOADED_OBSERVATION_DDL, LOCATION_DDL, OBSERVATION_DDL, struct_of
 from stratus.session import as_of_utc, pin_utc
 from stratus.sources.versioned import current_path, read_current, write_next
 
@@ -32,9 +33,9 @@ def run_bootstrap(spark: SparkSession, root: str, config: DataFrame, defaults: D
     """
     pin_utc(spark)
     t = as_of_utc(as_of)
-    obs_root, loc_root = f"{root}/weather_data", f"{root}/cities_config"
+    obs_root, loc_root = f"{root}/observations", f"{root}/cities_config"
     if current_path(spark, obs_root) is None:
-        write_next(spark.createDataFrame([], struct_of(OBSERVATION_DDL)), obs_root)
+        append_observations(spark.createDataFrame([], struct_of(LOADED_OBSERVATION_DDL)), obs_root)
     existing = read_current(spark, loc_root, LOCATION_DDL) if current_path(spark, loc_root) else config
     seeded = seed_locations(existing, defaults, created_at=t)
     if current_path(spark, loc_root) is None or seeded.count() != existing.count():

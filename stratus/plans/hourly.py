@@ -2,8 +2,8 @@
 
 Landed responses are the only input; every later step reads from them, so a
 retried task never fetches twice. A rerun over the same landed rows appends
-nothing: responses already in the observation or quarantine table are removed
-with an anti join on response_id before anything is written.
+nothing: each run records the ids of the responses that it handled, rejected
+ones included, and the next run leaves them out before it reads their bodies.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,8 +25,9 @@ from stratus.operators.responses import (
     distinct_responses,
     transform_observations,
 )
-from stratus.schemas import LOADED_OBSERVATION_DDL, struct_of
-from stratus.session import as_of_utc, pin_utc, spread
+from stratus.plans.observations import append_observations, read_observations
+from stratus.schemas import struct_of
+from stratus.session import as_of_utc, pin_utc, stored
 
 QUARANTINE_DDL = (
     "response_id BIGINT, batch_id BIGINT, reason STRING, city_name STRING, country STRING, "
@@ -49,6 +49,10 @@ class IngestPaths:
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
 
+    @property
+    def handled(self) -> str:
+        return f"{self.root}/handled_responses"
+
     @property
     def run_summary(self) -> str:
         return f"{self.root}/run_summary"
@@ -65,14 +69,6 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def read_observations(spark: SparkSession, path: str) -> DataFrame:
-    """The appended observations (partitioned by UTC date ``dt``), or an empty table."""
-    schema = struct_of(LOADED_OBSERVATION_DDL).add("dt", "date")
-    if not _exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
-
-
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """The quarantined records, or an empty table."""
     schema = struct_of(QUARANTINE_DDL)
@@ -81,47 +77,32 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def already_stored(spark: SparkSession, paths: IngestPaths, batch_range=None) -> DataFrame:
-    """response_id of every record already appended or quarantined.
+def unhandled(spark: SparkSession, landing: DataFrame, paths: IngestPaths) -> DataFrame:
+    """The landed responses that no earlier run has handled, whatever became of them.
 
-    ``batch_range`` (low, high) limits the read to the batches being loaded;
-    the predicate is pushed into the Parquet scan, so files of other batches
-    are skipped by their statistics.
+    Only the ids of all landed responses are compared. Bodies are read for the
+    batches that hold a new response, and no others.
     """
-    obs = read_observations(spark, paths.observations).select("response_id", "batch_id")
-    quar = read_quarantine(spark, paths.quarantine).select("response_id", "batch_id")
-    stored = obs.unionByName(quar)
-    if batch_range is not None:
-        stored = stored.where(F.col("batch_id").between(*batch_range))
-    return stored.select("response_id")
-
-
-def new_records(spark: SparkSession, landing: DataFrame, locations: DataFrame, as_of: dt.datetime,
-                paths: IngestPaths | None) -> DataFrame:
-    """Validated records of the landed responses not yet stored under ``paths``."""
-    decoded = distinct_responses(decode_responses(spread(landing), as_of))
-    stored = paths is not None and (_exists(spark, paths.observations) or _exists(spark, paths.quarantine))
-    if stored:
-        lo, hi = landing.agg(F.min("batch_id"), F.max("batch_id")).first()
-        if lo is not None:
-            decoded = decoded.join(already_stored(spark, paths, (lo, hi)), "response_id",
-                                   "left_anti")
-    return validate_records(transform_observations(attach_location(decoded, locations)))
+    known = [read(spark, path).select("response_id") for read, path in (
+        (read_observations, paths.observations), (read_quarantine, paths.quarantine), (_read_handled, paths.handled))]
+    if not any(_exists(spark, path) for path in (paths.observations, paths.quarantine, paths.handled)):
+        return landing
+    new = stored(landing.select("response_id", "batch_id").distinct().join(
+        known[0].union(known[1]).union(known[2]), "response_id", "left_anti"), "new-responses")
+    low, high = new.agg(F.min("batch_id"), F.max("batch_id")).first()
+    in_range = F.col("batch_id").isNull() if low is None else F.col("batch_id").isNull() | F.col("batch_id").between(low, high)
+    return landing.where(in_range).join(new.select("response_id").distinct(), "response_id", "left_semi")
+
+
+def _read_handled(spark: SparkSession, path: str) -> DataFrame:
+    schema = struct_of("response_id BIGINT")
+    return spark.read.schema(schema).parquet(path) if _exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def append_records(validated: DataFrame, paths: IngestPaths, as_of: dt.datetime,
                    id_offset: int = 0) -> None:
-    """Append passing records partitioned by UTC date and quarantine the rest.
-
-    A rebalance on the date lets adaptive execution size the write tasks: rows
-    of one date go to few tasks (few files), and a date holding a large share
-    of the batch is split instead of landing in one task. Rows are sorted by
-    date, city and time inside each task, so row groups can be skipped on city
-    and time.
-    """
-    rows = loadable(validated, as_of, id_offset).withColumn("dt", F.to_date("timestamp_utc"))
-    (rows.hint("rebalance", "dt").sortWithinPartitions("dt", "city_name", "timestamp_utc")
-     .write.mode("append").partitionBy("dt").parquet(paths.observations))
+    """Append passing records to the observation table and quarantine the rest with their reason."""
+    append_observations(loadable(validated, as_of, id_offset), paths.observations)
     quarantined(validated, as_of).write.mode("append").parquet(paths.quarantine)
 
 
@@ -142,26 +123,24 @@ def run_hourly_ingest(spark: SparkSession, landing: DataFrame,
 
     Writes observations (append, partitioned by UTC date), quarantined records
     with their reason, the run summary and the quality report. Returns the rows
-    this run appended, read back from storage.
+    that this run appended; a rerun over the same responses appends none.
     """
     pin_utc(spark)
     t = as_of_utc(as_of)
     paths = IngestPaths(target.rstrip("/"))
     locations = locations_or_default(read_config, defaults)
-    validated = new_records(spark, landing, locations, t, paths).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        append_records(validated, paths, t, id_offset)
-        counts = load_counts(landing.select("batch_id"), validated)
-        stored = read_observations(spark, paths.observations)
-        run_summary(spark, stored, counts, t).write.mode("append").parquet(paths.run_summary)
-        quality_report(stored, t).write.mode("append").parquet(paths.quality_report)
-    finally:
-        validated.unpersist()
-    stored = read_observations(spark, paths.observations)
-    appended = stored.where(F.col("created_at") == F.lit(t.replace(tzinfo=None)).cast("timestamp_ntz"))
+    fresh = unhandled(spark, landing, paths)
+    decoded = distinct_responses(decode_responses(fresh, t))
+    validated = stored(validate_records(transform_observations(attach_location(decoded, locations))), "records")
+    append_records(validated, paths, t, id_offset)
+    counts = load_counts(landing.select("batch_id"), validated)
+    observations = read_observations(spark, paths.observations)
+    run_summary(spark, observations, counts, t).write.mode("append").parquet(paths.run_summary)
+    quality_report(observations, t).write.mode("append").parquet(paths.quality_report)
+    stored(fresh.select("response_id").distinct(), "handled").write.mode("append").parquet(paths.handled)
     return HourlyRun(
         paths=paths,
-        appended=appended.drop("dt"),
+        appended=loadable(validated, t, id_offset),
         summary=spark.read.parquet(paths.run_summary),
         quality=spark.read.parquet(paths.quality_report),
     )

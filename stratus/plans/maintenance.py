@@ -2,47 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from stratus.operators.maintenance import add_utc_column, backfill_utc, expired, retention_cutoff
-from stratus.schemas import OBSERVATION_DDL
+from stratus.operators.maintenance import add_utc_column, apply_retention, backfill_utc
+from stratus.plans.observations import by_date
+from stratus.schemas import LOADED_OBSERVATION_DDL, OBSERVATION_DDL, column_names
 from stratus.session import as_of_utc, pin_utc
-from stratus.sources.versioned import read_current, write_next
+from stratus.sources.versioned import rewrite, write_next
 
 
 def run_retention(spark: SparkSession, table_root: str, as_of=None, days_to_keep: int = 30
                   ) -> DataFrame:
-    """Rewrite the observation table without expired rows; one row of deleted and kept counts.
-
-    The counts are observed on the same pass that writes the kept rows, so the
-    table is read once.
-    """
+    """Rewrite the observation table without expired rows; one row of deleted and kept counts."""
     pin_utc(spark)
-    cond = expired(retention_cutoff(as_of_utc(as_of), days_to_keep))
-    obs = read_current(spark, table_root, OBSERVATION_DDL)
-    seen = Observation("retention")
-    observed = obs.observe(seen, F.count_if(cond).alias("deleted_count"),
-                           F.count_if(~cond).alias("kept_count"))
-    write_next(observed.where(~cond), table_root)
-    m = seen.get
-    return spark.createDataFrame([(int(m["deleted_count"]), int(m["kept_count"]))],
-                                 "deleted_count BIGINT, kept_count BIGINT")
+    counted = []
+
+    def unexpired(obs: DataFrame) -> DataFrame:
+        kept, counts = apply_retention(obs, as_of_utc(as_of), days_to_keep)
+        counted.append(tuple(counts.first()))
+        return by_date(kept)
+
+    rewrite(spark, table_root, LOADED_OBSERVATION_DDL, unexpired, ["dt"])
+    return spark.createDataFrame(counted, "deleted_count BIGINT, kept_count BIGINT")
 
 
 def run_utc_migration(spark: SparkSession, table_root: str, legacy_ddl: str) -> str:
     """Add ``timestamp_utc`` when absent, backfill it and write the next version."""
     pin_utc(spark)
-    current = read_current(spark, table_root, legacy_ddl)
-    migrated = backfill_utc(add_utc_column(current))
-    return write_next(migrated.select(*[c.split(" ", 1)[0] for c in OBSERVATION_DDL.split(", ")]),
-                      table_root)
+    return rewrite(spark, table_root, legacy_ddl, lambda legacy: by_date(
+        backfill_utc(add_utc_column(legacy)).select(*column_names(OBSERVATION_DDL))), ["dt"])
 
 
 def run_backfill(spark: SparkSession, table_root: str) -> str:
     """Fill missing UTC times of the observation table and write the next version."""
     pin_utc(spark)
-    return write_next(backfill_utc(read_current(spark, table_root, OBSERVATION_DDL)), table_root)
+    return rewrite(spark, table_root, LOADED_OBSERVATION_DDL, lambda obs: by_date(backfill_utc(obs)), ["dt"])
 
 
 def import_table(df: DataFrame, table_root: str) -> str:

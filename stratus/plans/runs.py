@@ -30,9 +30,10 @@ from stratus.operators.maintenance import dedupe_observations
 from stratus.functions.bands import humidity_band
 from stratus.functions.text import shortest_decimal_text
 from stratus.functions.time import local_to_utc
-from stratus.plans.hourly import run_hourly_ingest
+from stratus.plans.hourly import IngestPaths, append_records, run_hourly_ingest
+from stratus.plans.observations import read_observations
 from stratus.schemas import LEGACY_OBSERVATION_DDL, OBSERVATION_DDL, column_names
-from stratus.session import DEFAULT_AS_OF, pin_utc, run_folder, spread
+from stratus.session import DEFAULT_AS_OF, pin_utc, run_folder, stored
 from stratus.sources.tables import read_table, stream_table
 from stratus.sources.versioned import read_current
 
@@ -63,7 +64,7 @@ def _locations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
     pin_utc(spark)
-    return responses.decode_responses(spread(read_table(spark, tables_dir, "api_responses")), AS_OF)
+    return responses.decode_responses(read_table(spark, tables_dir, "api_responses"), AS_OF)
 
 
 def _attached(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -214,6 +215,12 @@ def location_keys(spark, tables_dir):
     return locations.location_keys(read_table(spark, tables_dir, "cities_config"))
 
 
+def location_audit(spark, tables_dir):
+    """Active locations that would be refused, overwritten or never answered."""
+    return locations.location_audit(read_table(spark, tables_dir, "cities_config"),
+                                    read_table(spark, tables_dir, "api_responses"))
+
+
 def active_locations(spark, tables_dir):
     pin_utc(spark)
     return locations.active_locations(read_table(spark, tables_dir, "cities_config"))
@@ -282,7 +289,15 @@ def daily_uv_index(spark, tables_dir):
 
 
 def load_observations(spark, tables_dir):
-    return load.loadable(_validated(spark, tables_dir), AS_OF)
+    """Append the records that pass to a new observation table, quarantine the others, and read the table."""
+    paths = IngestPaths(run_folder(spark, "load"))
+    append_records(stored(_validated(spark, tables_dir), "records"), paths, AS_OF)
+    return read_observations(spark, paths.observations).drop("dt")
+
+
+def quarantine_report(spark, tables_dir):
+    """Records that the loader refuses, with the reason and their location."""
+    return load.quarantine_report(_stages(spark, tables_dir), _attached(spark, tables_dir))
 
 
 def load_counts(spark, tables_dir):

@@ -87,18 +87,3 @@ def remove_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder that the calling run has made itself."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
-
-
-def spread(df, minimum: int | None = None):
-    """Spread a narrow scan over at least the session's parallelism before costly row work.
-
-    A small landing file with a single row group is read by one task, so the
-    JSON decode that follows would run on one core. When the plan has fewer
-    partitions than ``minimum`` (default: the default parallelism), rows are
-    dealt round-robin to that many partitions. A large table already has more
-    partitions than cores and is returned unchanged, without a shuffle.
-    """
-    target = minimum or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)

@@ -21,8 +21,9 @@ from concurrent.futures import ThreadPoolExecutor
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from stratus.schemas import LANDING_DDL
+from stratus.schemas import LANDING_DDL, column_names
 
 #: A transport takes a URL and returns (status, body); it raises on transport errors.
 Transport = Callable[[str], tuple[int, str]]
@@ -67,15 +68,23 @@ def _fetch_rows(transport: Transport, threads: int):
     return run
 
 
-def request_urls(requests: DataFrame, base_url: str, batch_id: int, path: str = "path") -> DataFrame:
-    """(response_id, batch_id, city_key, url) for one run of requests.
+def request_urls(requests: DataFrame, base_url: str, batch_id: int, path: str = "path",
+                 attempt: int = 0) -> DataFrame:
+    """(response_id, batch_id, city_key, url) for one attempt (0 to 255) at a run of requests.
 
-    ``response_id`` is a 64-bit hash of (batch_id, city_key, attempt): unique
-    per attempt and identical when the same run is planned again.
+    ``response_id`` holds the batch, the attempt, and the request's place within
+    one of 256 groups of location keys. It is unique, the same when the attempt
+    is planned again, and higher in later batches and attempts. A group with
+    more than 65,536 requests raises an error.
     """
-    attempt = F.col("attempt") if "attempt" in requests.columns else F.lit(0)
-    return requests.select(
-        F.abs(F.xxhash64(F.lit(batch_id), F.col("city_key"), attempt)).alias("response_id"),
+    if not 0 <= attempt < 256:
+        raise ValueError("attempt must be between 0 and 255")
+    group = F.pmod(F.xxhash64("city_key"), F.lit(256))
+    place = F.row_number().over(Window.partitionBy("_group").orderBy("city_key", path)) - 1
+    first = (batch_id * 256 + attempt) * 2 ** 24
+    return requests.withColumn("_group", group).withColumn("_place", place).select(
+        F.when(F.col("_place") < 65536, F.lit(first) + F.col("_group") * 65536 + F.col("_place")).otherwise(
+            F.raise_error(F.lit("too many requests in one batch")).cast("bigint")).alias("response_id"),
         F.lit(batch_id).cast("bigint").alias("batch_id"),
         "city_key",
         F.concat(F.lit(base_url.rstrip("/")), F.col(path)).alias("url"),
@@ -98,10 +107,17 @@ class FetchFailed(RuntimeError):
 
 def fetch_strict(urls: DataFrame, transport: Transport, landing_path: str, partitions: int = 8,
                  threads: int = 8) -> DataFrame:
-    """Land every response, then fail the run when any status is not 200."""
-    fetch_forecasts(urls, transport, partitions, threads).write.mode("append").parquet(landing_path)
-    landed = urls.sparkSession.read.schema(LANDING_DDL).parquet(landing_path).join(
-        urls.select("response_id"), "response_id", "left_semi")
+    """Land every response, then fail the run when any status of this attempt is not 200.
+
+    The landing table is partitioned by batch, so only this batch is read back.
+    A failed batch can be tried again with the next ``attempt`` of :func:`request_urls`.
+    """
+    fetch_forecasts(urls, transport, partitions, threads).write.mode("append").partitionBy("batch_id").parquet(
+        landing_path)
+    batches = [r[0] for r in urls.select("batch_id").distinct().collect()]
+    landed = urls.sparkSession.read.schema(LANDING_DDL).parquet(landing_path).where(
+        F.col("batch_id").isin(batches)).join(urls.select("response_id"), "response_id", "left_semi").select(
+        *column_names(LANDING_DDL))
     bad = landed.where(F.coalesce(F.col("status") != 200, F.lit(True))).limit(1).collect()
     if bad:
         raise FetchFailed(f"{bad[0]['city_key']}: status {bad[0]['status']} ({bad[0]['error']})")

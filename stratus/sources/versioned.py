@@ -3,14 +3,18 @@
 Parquet has no UPDATE or DELETE. A rewrite (retention, backfill, migration)
 writes the complete new contents to the next version folder; readers always
 take the newest version whose write committed (it has a ``_SUCCESS`` marker),
-so they see either the old table or the new one, never a mix. One writer at a
-time is assumed; older versions are left in place for the operator to prune.
+so they see either the old table or the new one, never a mix. Appends go into the
+newest version. A lock keeps writers apart; what a crashed run leaves behind, a
+partial version or its lock, does not stop the next one. Older versions are left
+in place for the operator to prune.
 """
 
 from __future__ import annotations
 
 import re
-import uuid
+import threading
+import time
+from collections.abc import Callable
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from stratus.schemas import struct_of
 
 _VERSION = re.compile(r"^v(\d{6,})$")
+#: A writer renews its lock this often, in seconds; a lock not renewed for ten times as long is a crashed run's.
+RENEWAL = 30
 
 
 def _fs(spark: SparkSession, path: str):
@@ -46,12 +52,12 @@ def current_path(spark: SparkSession, root: str) -> str | None:
 
 
 def read_current(spark: SparkSession, root: str, ddl: str) -> DataFrame:
-    """The newest committed version, read with a declared schema (empty if none)."""
+    """The columns of ``ddl`` from the newest committed version (no rows if there is none)."""
     path = current_path(spark, root)
     schema = struct_of(ddl)
     if path is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 class WriterBusy(RuntimeError):
@@ -62,36 +68,64 @@ class WriterBusy(RuntimeError):
 def writer_lock(spark: SparkSession, root: str):
     """Hold the single-writer lock of the table at ``root`` while the block runs.
 
-    The lock is a marker file created atomically (create fails when it exists);
-    it is removed when the block ends, and only by the run that created it.
+    The lock is a marker file that is created atomically, renewed while the
+    block runs, and removed by the run that created it. A crashed run's lock is
+    no longer renewed: the next writer leaves it there and takes the next number.
     """
     fs, hpath, jvm = _fs(spark, root)
     fs.mkdirs(hpath)
-    lock = jvm.org.apache.hadoop.fs.Path(hpath, "_writer.lock")
-    token = uuid.uuid4().hex
-    if not fs.createNewFile(lock):
-        raise WriterBusy(f"{root} is being rewritten by another writer")
+    locks = [s for s in fs.listStatus(hpath) if s.getPath().getName().startswith("_writer-")]
+    oldest_live = 1000 * (time.time() - 10 * RENEWAL)
+    number = 1 + max((int(s.getPath().getName()[8:]) for s in locks), default=0)
+    lock = jvm.org.apache.hadoop.fs.Path(hpath, f"_writer-{number}")
+    if any(s.getModificationTime() > oldest_live for s in locks) or not fs.createNewFile(lock):
+        raise WriterBusy(f"{root} is being written by another writer")
+    done = threading.Event()
+
+    def renew() -> None:
+        while not done.wait(RENEWAL):
+            fs.setTimes(lock, int(1000 * time.time()), -1)
+
+    renewing = threading.Thread(target=renew, daemon=True)
+    renewing.start()
     try:
-        yield token
+        yield
     finally:
+        done.set()
+        renewing.join()
         fs.delete(lock, False)
 
 
+def _next_path(spark: SparkSession, root: str) -> str:
+    """Folder of a version that no run has begun to write."""
+    fs, hpath, _ = _fs(spark, root)
+    begun = [int(m.group(1)) for s in fs.listStatus(hpath) if (m := _VERSION.match(s.getPath().getName()))]
+    return f"{root.rstrip('/')}/v{max(begun, default=0) + 1:06d}"
+
+
 def write_next(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as the next version of the table at ``root``; returns its folder.
+    """Write ``df`` as the next version of the table at ``root``; returns its folder."""
+    with writer_lock(df.sparkSession, root):
+        path = _next_path(df.sparkSession, root)
+        df.write.partitionBy(*partition_by or []).parquet(path)
+    return path
 
-    Runs under the table's writer lock. The new contents may be read lazily
-    from the version being replaced, because old versions are never
-    overwritten.
-    """
+
+def rewrite(spark: SparkSession, root: str, ddl: str, change: Callable[[DataFrame], DataFrame],
+            partition_by: list[str] | None = None) -> str:
+    """Write the next version as ``change`` of the newest one; no append can fall between the two."""
+    with writer_lock(spark, root):
+        path = _next_path(spark, root)
+        change(read_current(spark, root, ddl)).write.partitionBy(*partition_by or []).parquet(path)
+    return path
+
+
+def append_current(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
+    """Append ``df`` to the newest version of the table at ``root``, or begin the table with it."""
     spark = df.sparkSession
     with writer_lock(spark, root):
-        versions = committed_versions(spark, root)
-        path = f"{root.rstrip('/')}/v{(versions[-1] + 1 if versions else 1):06d}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+        path = current_path(spark, root) or _next_path(spark, root)
+        df.write.mode("append").partitionBy(*partition_by or []).parquet(path)
     return path
 
 

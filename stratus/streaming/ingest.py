@@ -24,7 +24,7 @@ from stratus.operators.responses import (
 )
 from stratus.plans.hourly import QUARANTINE_DDL
 from stratus.schemas import LOADED_OBSERVATION_DDL, struct_of
-from stratus.session import as_of_utc, pin_utc, spread
+from stratus.session import as_of_utc, pin_utc
 from stratus.operators.analytics import LATEST_COLUMNS, latest_by_city
 from stratus.sources.versioned import committed_versions, read_latest_before, write_version
 from stratus.streaming.epochs import epoch_folder, path_exists, read_epochs, write_epoch
@@ -77,7 +77,7 @@ def start_incremental_ingest(spark: SparkSession, landing_stream: DataFrame, loc
     def load_batch(batch: DataFrame, epoch_id: int) -> None:
         if batch.isEmpty():
             return
-        decoded = distinct_responses(decode_responses(spread(batch), t))
+        decoded = distinct_responses(decode_responses(batch, t))
         if path_exists(spark, obs_root) or path_exists(spark, quar_root):
             bounds = batch.agg(F.min("batch_id"), F.max("batch_id")).first()
             earlier = (

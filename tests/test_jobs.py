@@ -13,9 +13,10 @@ from stratus.plans.bootstrap import run_bootstrap
 from stratus.plans.daily_basic import StrictReadError, run_daily_basic
 from stratus.plans.hourly import read_quarantine, run_hourly_ingest
 from stratus.plans.maintenance import import_table, run_backfill, run_retention, run_utc_migration
+from stratus.plans.observations import read_observations
 from stratus.schemas import BASIC_LANDING_DDL, LEGACY_OBSERVATION_DDL, OBSERVATION_DDL
 from stratus.sources.tables import read_table
-from stratus.sources.versioned import committed_versions, read_current
+from stratus.sources.versioned import committed_versions, current_path, read_current
 from tests.rows import FETCHED, utc
 
 AS_OF = utc(2025, 6, 30, 12)
@@ -31,7 +32,7 @@ def test_hourly_rerun_appends_nothing_and_counts_reconcile(spark, sf001, scratch
     n = first.appended.count()
     second = run_hourly_ingest(spark, landing, cfg, defaults, scratch, AS_OF + dt.timedelta(hours=1))
     assert second.appended.count() == 0
-    stored = spark.read.parquet(first.paths.observations)
+    stored = read_observations(spark, first.paths.observations)
     assert stored.count() == n and stored.select("response_id").distinct().count() == n
     quarantined = read_quarantine(spark, first.paths.quarantine)
     assert quarantined.count() == quarantined.select("response_id").distinct().count()
@@ -45,8 +46,7 @@ def test_hourly_rerun_appends_nothing_and_counts_reconcile(spark, sf001, scratch
                     + F.col("transform_rejects") + F.col("load_rejects") + F.col("loaded"))
     assert bad.count() == 0
     assert rec.agg(F.sum("loaded")).first()[0] == n
-    assert os.path.isdir(os.path.join(first.paths.observations))
-    assert any(name.startswith("dt=") for name in os.listdir(first.paths.observations))
+    assert any(name.startswith("dt=") for name in os.listdir(current_path(spark, first.paths.observations)))
 
 
 def test_load_counts_law(spark, sf001):
@@ -90,7 +90,7 @@ def test_bootstrap_twice_adds_nothing_and_publishes_views(spark, sf001, scratch)
     assert first == second >= cfg.count()
     assert spark.table("latest_weather_by_city").count() == 0
     assert spark.table("weather_analytics").count() == 0
-    assert read_current(spark, f"{scratch}/weather_data", OBSERVATION_DDL).columns == [
+    assert read_current(spark, f"{scratch}/observations", OBSERVATION_DDL).columns == [
         c.split(" ")[0] for c in OBSERVATION_DDL.split(", ")]
 
 
