@@ -8,12 +8,20 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratus.functions.text import city_key
+from stratus.functions.text import city_key, shortest_decimal_text
 from stratus.functions.time import is_known_zone
 from stratus.schemas import MAX_LENGTH
 
 LOCATION_COLUMNS = ["city_key", "id", "city_name", "country", "latitude", "longitude", "timezone"]
 
+# The forecast variables the hourly job requests.
+CURRENT_VARIABLES = (
+    "temperature_2m,relative_humidity_2m,apparent_temperature,is_day,precipitation,rain,"
+    "showers,snowfall,weather_code,cloud_cover,pressure_msl,surface_pressure,wind_speed_10m,"
+    "wind_direction_10m,wind_gusts_10m"
+)
+DAILY_VARIABLES = "sunrise,sunset,uv_index_max"
+
 
 def location_keys(config: DataFrame) -> DataFrame:
     """The location key of every configured row: (id, city_name, city_key)."""
@@ -63,6 +71,16 @@ def locations_or_default(read_config: Callable[[], DataFrame], defaults: DataFra
     return active.withColumn("from_defaults", F.lit(False))
 
 
+def forecast_requests(locations: DataFrame) -> DataFrame:
+    """The request of each location: (city_key, path, basic_path); coordinates read back as the same doubles."""
+    lat, lon = shortest_decimal_text(F.col("latitude")), shortest_decimal_text(F.col("longitude"))
+    coords = F.concat(F.lit("/v1/forecast?latitude="), lat, F.lit("&longitude="), lon)
+    path = F.concat(coords, F.lit(f"&current={CURRENT_VARIABLES}&daily={DAILY_VARIABLES}&timezone="),
+                    F.col("timezone"), F.lit("&forecast_days=1"))
+    return locations.select("city_key", path.alias("path"),
+                            F.concat(coords, F.lit("&current_weather=true")).alias("basic_path"))
+
+
 def location_key_conflicts(config: DataFrame) -> DataFrame:
     """Keys that several active rows map to, so one silently overwrites the others."""
     keyed = config.where(F.col("is_active")).withColumn("city_key", city_key("city_name"))

@@ -516,7 +516,7 @@ SELECT b.batch_id, COALESCE(p.loaded_records, 0) AS loaded_records,
 FROM (SELECT DISTINCT batch_id FROM api_responses) b LEFT JOIN per_batch p ON b.batch_id = p.batch_id
 """
 
-_STAGES_CTE = f"""{DECODED_RESPONSES_CTE}, stages AS (
+RESPONSE_STAGES_CTE = f"""{DECODED_RESPONSES_CTE}, stages AS (
   SELECT c.response_id, c.batch_id,
     CASE WHEN NOT c.ok THEN 'fetch' WHEN a.response_id IS NULL THEN 'match'
          WHEN r.reject_reason IS NOT NULL THEN 'transform'
@@ -534,7 +534,7 @@ _STAGES_CTE = f"""{DECODED_RESPONSES_CTE}, stages AS (
 )"""
 
 INGEST_RECONCILIATION_SQL = f"""
-WITH {_STAGES_CTE}
+WITH {RESPONSE_STAGES_CTE}
 SELECT batch_id, COUNT(*) AS responses,
        COUNT_IF(COALESCE(stage = 'fetch', FALSE)) AS fetch_failures, COUNT_IF(COALESCE(stage = 'match', FALSE)) AS unmatched,
        COUNT_IF(COALESCE(stage = 'transform', FALSE)) AS transform_rejects, COUNT_IF(COALESCE(stage = 'load', FALSE)) AS load_rejects,
@@ -543,7 +543,7 @@ FROM stages GROUP BY batch_id
 """
 
 REJECT_SUMMARY_SQL = f"""
-WITH {_STAGES_CTE}
+WITH {RESPONSE_STAGES_CTE}
 SELECT batch_id, stage, reason, COUNT(*) AS count FROM stages
 WHERE stage <> 'loaded' GROUP BY batch_id, stage, reason
 """

@@ -28,7 +28,6 @@ from stratus.operators import (
 )
 from stratus.operators.maintenance import dedupe_observations
 from stratus.functions.bands import humidity_band
-from stratus.functions.text import shortest_decimal_text
 from stratus.functions.time import local_to_utc
 from stratus.plans.hourly import IngestPaths, append_records, run_hourly_ingest
 from stratus.plans.observations import read_observations
@@ -40,14 +39,6 @@ from stratus.sources.versioned import read_current
 AS_OF = DEFAULT_AS_OF
 GAUGE_CITY = "Velmaris Harbor"
 
-# The forecast variables the hourly job requests.
-CURRENT_VARIABLES = (
-    "temperature_2m,relative_humidity_2m,apparent_temperature,is_day,precipitation,rain,"
-    "showers,snowfall,weather_code,cloud_cover,pressure_msl,surface_pressure,wind_speed_10m,"
-    "wind_direction_10m,wind_gusts_10m"
-)
-DAILY_VARIABLES = "sunrise,sunset,uv_index_max"
-
 
 def _obs(spark: SparkSession, tables_dir: str) -> DataFrame:
     pin_utc(spark)
@@ -245,13 +236,7 @@ def fill_load_defaults(spark, tables_dir):
 
 
 def forecast_requests(spark, tables_dir):
-    locs = _locations(spark, tables_dir)
-    lat, lon = shortest_decimal_text(F.col("latitude")), shortest_decimal_text(F.col("longitude"))
-    coords = F.concat(F.lit("/v1/forecast?latitude="), lat, F.lit("&longitude="), lon)
-    path = F.concat(coords, F.lit(f"&current={CURRENT_VARIABLES}&daily={DAILY_VARIABLES}&timezone="),
-                    F.col("timezone"), F.lit("&forecast_days=1"))
-    return locs.select("city_key", path.alias("path"),
-                       F.concat(coords, F.lit("&current_weather=true")).alias("basic_path"))
+    return locations.forecast_requests(_locations(spark, tables_dir))
 
 
 # The landing table: parsing, matching, transform, load and reconciliation.
@@ -461,5 +446,15 @@ def retention_cleanup(spark, tables_dir):
     return run_retention(spark, root, AS_OF, 30)
 
 
+def observation_table_lifecycle(spark, tables_dir):
+    """The final rows of one table that took in all observations and was maintained."""
+    from stratus.plans.lifecycle import run_table_lifecycle
+
+    return run_table_lifecycle(
+        spark, read_table(spark, tables_dir, "weather_legacy"), _obs(spark, tables_dir),
+        read_table(spark, tables_dir, "api_responses"), lambda: read_table(spark, tables_dir, "cities_config"),
+        read_table(spark, tables_dir, "default_locations"), run_folder(spark, "lifecycle"), AS_OF)
+
+
 def deduped_observations(spark, tables_dir):
     return dedupe_observations(_obs(spark, tables_dir))

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from stratus.functions import time as time_functions
-from stratus.plans import bootstrap
+from stratus.plans import bootstrap, lifecycle
 from stratus.plans.daily_basic import StrictReadError
 from stratus.streaming import reliability as stream_reliability
 from stratus.operators import (
@@ -56,6 +56,7 @@ CASES = {
     "top_temperatures": (runs.top_temperatures, dashboard.TOP_TEMPERATURES_SQL),
     "gauge_humidity": (runs.gauge_humidity, dashboard.GAUGE_HUMIDITY_SQL),
     "weather_analytics_range": (runs.weather_analytics_range, dashboard.WEATHER_ANALYTICS_RANGE_SQL),
+    "observation_table_lifecycle": (runs.observation_table_lifecycle, lifecycle.FINAL_OBSERVATIONS_SQL),
     "utc_migration": (runs.utc_migration, maintenance.UTC_MIGRATION_SQL),
     "retention_cleanup": (runs.retention_cleanup, maintenance.RETENTION_CLEANUP_SQL),
     "dedupe_observations": (runs.deduped_observations, maintenance.DEDUPE_OBSERVATIONS_SQL),
