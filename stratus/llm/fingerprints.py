@@ -68,6 +68,23 @@ def first_shared_pair(a: int, b: int) -> int:
     return next((n for n, (i, j) in enumerate(combinations(range(SEGMENTS), 2)) if same[i] and same[j]), -1)
 
 
+def _sharing_a_third(candidates: DataFrame) -> DataFrame:
+    """The rows (a, key) whose fingerprint also shares a third of its other bits with one of the same key.
+
+    Two differing bits leave one of three parts unchanged, so no close pair is lost.
+    """
+    masks = []
+    for pair in combinations(range(SEGMENTS), 2):
+        others = [b for b in range(64) if b // WIDTH not in pair]
+        values = [sum(1 << b for b in others[n::3]) for n in range(3)]
+        masks.append([m - (1 << 64) if m >> 63 else m for m in values])
+    thirds = F.array(*(F.array(*map(F.lit, some)) for some in masks))[F.shiftright("key", 2 * WIDTH).cast("int")]
+    parts = candidates.select("a", "key", F.explode(thirds).alias("mask")).selectExpr(
+        "a", "key", "xxhash64(key, mask, a & mask) AS part")
+    shared = parts.groupBy("part").agg(F.min("a").alias("low"), F.max("a").alias("high")).where("low < high")
+    return parts.join(shared.select("part"), "part", "left_semi").select("a", "key").distinct()
+
+
 def close_fingerprints(fingerprints: DataFrame, max_bits: int = 2) -> DataFrame:
     """Links (a, b) that join all fingerprints differing in at most ``max_bits`` (0, 1 or 2) bits.
 
@@ -78,7 +95,8 @@ def close_fingerprints(fingerprints: DataFrame, max_bits: int = 2) -> DataFrame:
     per fingerprint than any other:
 
     1. Candidates are the fingerprints that share a key of segments
-       (:func:`shared_segment_keys`) with a different fingerprint.
+       (:func:`shared_segment_keys`) and a third of the other bits with a
+       different fingerprint.
     2. The full check of the bits: two fingerprints differ in at most two bits
        exactly if flipping at most one bit in each can make them equal. Each
        candidate is listed under itself and under its neighbours that differ
@@ -94,8 +112,8 @@ def close_fingerprints(fingerprints: DataFrame, max_bits: int = 2) -> DataFrame:
         return fingerprints.select("a", F.col("a").alias("b")).where(F.lit(False))
     keys = fingerprints.select("a", F.explode(F.expr(shared_segment_keys("a"))).alias("key"))
     shared = keys.groupBy("key").agg(F.min("a").alias("low"), F.max("a").alias("high")).where("low < high")
-    candidates = keys.join(shared.select("key"), "key", "left_semi")
-    flips = [[0] + [1 << b if b < 63 else -(1 << 63) for b in range(64) if b // WIDTH not in pair]
+    candidates = _sharing_a_third(keys.join(shared.select("key"), "key", "left_semi"))
+    flips =[[0] + [1 << b if b < 63 else -(1 << 63) for b in range(64) if b // WIDTH not in pair]
              for pair in combinations(range(SEGMENTS), 2)]
     outside = F.array(*(F.array(*map(F.lit, some)) for some in flips))[F.shiftright("key", 2 * WIDTH).cast("int")]
     met = candidates.select("a", F.explode(outside).alias("flip")).selectExpr("a", "a ^ flip AS meeting")
