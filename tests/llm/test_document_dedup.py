@@ -142,15 +142,10 @@ def test_edit_distance_equals_table():
 def simple_lines(rows, least=0.8, min_words=5):
     places = [(i, n, b" ".join(w)) for i, t, _ in rows for n, line in enumerate((t or "").encode().split(b"\n"))
               if len(w := normalised_words(line)) >= min_words]
-    prints = {}
-    for _, _, line in places:
-        hashes = [xxh64_intdigest(w) for w in line.split()]
-        prints[line] = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
-    lines = sorted(prints)
+    lines = sorted({line for _, _, line in places})
 
     def linked(a, b):
-        return (prints[a] ^ prints[b]).bit_count() <= 2 and edit_distance(a.decode(), b.decode()) <= (
-            1 - least) * max(len(a.decode()), len(b.decode())) + 1e-9
+        return edit_distance(a.decode(), b.decode()) <= (1 - least) * max(len(a.decode()), len(b.decode())) + 1e-9
 
     head, first = groups_of(lines, linked), {}
     for i, n, line in sorted(places):
@@ -182,6 +177,28 @@ def test_repeated_lines_equal_brute_force(spark):
     assert drop_repeated_lines(spark.createDataFrame([], DOCS)).collect() == []
 
 
+@pytest.mark.parametrize("changed", [1, 0.1])
+def test_lines_with_changed_words_are_found(spark, changed):
+    """Against edit similarity alone; the lines are made up of invented words."""
+    pick = random.Random(3)
+    words = ["".join(pick.choices("abcdefghijklmnop", k=pick.randrange(2, 9))) for _ in range(3000)]
+    rows, similar_pairs = [], set()
+    for n in range(600):
+        line = pick.choices(words, k=pick.choice([5, 6, 7, 9, 10, 11, 12, 20, 40]))
+        other = list(line)
+        for at in pick.sample(range(len(line)), max(1, int(changed * len(line))) if changed < 1 else 1):
+            other[at] = pick.choice(words)
+        if pick.random() < 0.3:
+            del other[pick.randrange(len(other))]
+        a, b = " ".join(line), " ".join(other)
+        rows += [(2 * n, a, "s"), (2 * n + 1, b, "s")]
+        if len(other) >= 5 and edit_distance(a, b) <= 0.2 * max(len(a), len(b)):
+            similar_pairs.add(2 * n + 1)
+    found = {r.doc_id for r in drop_repeated_lines(spark.createDataFrame(rows, DOCS)).collect() if r.text == ""}
+    assert len(similar_pairs) > 300 and found <= similar_pairs
+    assert len(found) >= 0.99 * len(similar_pairs)
+
+
 def test_lines_without_id_and_repeated_rows_stay(spark):
     line = "one two three four five six"
     rows = [(None, line, "a"), (1, line, "b"), (1, line, "b"), (2, line + "\nshort", "c")]
