@@ -141,11 +141,11 @@ def test_edit_distance_equals_table():
 
 def simple_lines(rows, least=0.8, min_words=5):
     places = [(i, n, b" ".join(w)) for i, t, _ in rows for n, line in enumerate((t or "").encode().split(b"\n"))
-              if len(w := normalised_words(line)) >= min_words]
+              if (w := normalised_words(line))]
     lines = sorted({line for _, _, line in places})
 
     def linked(a, b):
-        return edit_distance(a.decode(), b.decode()) <= (1 - least) * max(len(a.decode()), len(b.decode())) + 1e-9
+        return min(len(a.split()), len(b.split())) >= min_words and edit_distance(a.decode(), b.decode()) <= (1 - least) * max(len(a.decode()), len(b.decode())) + 1e-9
 
     head, first = groups_of(lines, linked), {}
     for i, n, line in sorted(places):
@@ -204,3 +204,9 @@ def test_lines_without_id_and_repeated_rows_stay(spark):
     rows = [(None, line, "a"), (1, line, "b"), (1, line, "b"), (2, line + "\nshort", "c")]
     found = drop_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()
     assert sorted((r.doc_id or 0, r.text) for r in found) == [(0, line), (1, line), (1, line), (2, "short")]
+
+
+def test_short_lines_repeat_exactly_or_stay(spark):
+    rows = [(1, "All rights reserved.\n\nMore", "a"), (2, "all rights reserved\n\n--\nAll right reserved", "a"), (3, "more!\n--", "a")]
+    found = drop_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()
+    assert {r.doc_id: r.text for r in found} == {1: rows[0][1], 2: "\n--\nAll right reserved", 3: "--"}
