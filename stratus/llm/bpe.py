@@ -153,10 +153,18 @@ class Vocabulary:
                 found += self.pieces(part.lower())
         return found
 
-    def _folded(self, text: bytes) -> bytes:
-        """The text with A-Z in lower case, so that fewer words are new, unless that could make an added token."""
+    def _words(self, text: bytes) -> list[bytes]:
+        """The words between white space, in lower case where they are ASCII, so that fewer are new.
+
+        Others stay as written, since letters are composed before their case is
+        folded, and so do all words of a text that could hold an added token.
+        """
         folded = text.lower()
-        return text if any(token in folded for token in self.added_bytes) else folded
+        if any(token in folded for token in self.added_bytes):
+            return text.split()
+        if text.isascii():
+            return folded.split()
+        return [word.lower() if word.isascii() else word for word in text.split()]
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """Token ids of each UTF-8 text.
@@ -164,7 +172,7 @@ class Vocabulary:
         Pieces never reach across white space, so each word between white space
         is encoded once and then remembered.
         """
-        split = [self._folded(text).split() for text in texts]
+        split = [self._words(text) for text in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
         new = {word: self.split(word.decode()) for word in set().union(*split).difference(self.known)}
