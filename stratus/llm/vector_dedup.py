@@ -14,8 +14,6 @@ from stratus.session import stored
 
 #: Vectors that the centres are fitted on, at most; every vector is then assigned and compared.
 SAMPLE = 20_000
-#: Nearest cells in which a vector is compared. Two vectors are compared if they share one.
-CELLS_EACH = 3
 #: Vectors per block; a product of two blocks is one group of work, however large a cell is.
 BLOCK = 1024
 
@@ -34,6 +32,23 @@ def spherical_kmeans(units: np.ndarray, cells: int, rounds: int = 10, seed: int
     return centres
 
 
+def cells_of(units: np.ndarray, centres: np.ndarray, min_cosine: float) -> list[list[int]]:
+    """For each unit vector its nearest centre, then the later ones that a vector linked with it can be nearest to.
+
+    A vector nearest to c is on c's side of the plane between c and any centre
+    a. One nearest to a can link with it only if the sine of its own angle to
+    that plane is at most that of the largest angle between linked vectors.
+    """
+    cosines = units @ centres.T
+    home = cosines.argmax(axis=1)
+    used, at = np.unique(home, return_inverse=True)
+    apart = np.stack([np.linalg.norm(centres - centres[a], axis=1) for a in used])
+    reach = np.sqrt(max(0.0, 1 - max(0.0, min_cosine) ** 2))
+    near = cosines[np.arange(len(units)), home][:, None] - cosines <= reach * apart[at] + 1e-9
+    near &= np.arange(len(centres)) > home[:, None]
+    return [[int(a), *np.flatnonzero(others).tolist()] for a, others in zip(home, near)]
+
+
 def linked_roots(linked: np.ndarray) -> np.ndarray:
     """For each row of a symmetric Boolean matrix, the first row that links lead to."""
     roots = np.full(len(linked), -1)
@@ -67,9 +82,11 @@ def near_vectors(vectors: DataFrame, min_cosine: float = 0.93, cell_size: int =
     are zero, or if one is null or not finite.
 
     Centres are fitted on a bounded sample (:data:`SAMPLE`), about one per
-    ``cell_size`` vectors. Each vector lies in its three nearest cells, and a
-    pair found in several of them is counted in the first. Cells are cut into
-    blocks, so no task holds more than two blocks and no pairs are written.
+    ``cell_size`` vectors. Each vector is at home in the cell of its nearest
+    centre and visits each later cell in which a vector linked with it can be at
+    home (:func:`cells_of`). Visitors are compared with those at home only, so
+    every linked pair is found, and found once. Cells are cut into blocks, so no
+    task holds more than two blocks and no pairs are written.
     """
     points = stored(_points(vectors), "vector-points")
     total = points.count()
@@ -81,37 +98,36 @@ def near_vectors(vectors: DataFrame, min_cosine: float = 0.93, cell_size: int =
 
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            near = np.zeros((len(batch), min(CELLS_EACH, max(1, len(centres)))), np.int32)
-            usual = (batch["unit"].map(len) == width).to_numpy()
-            if usual.any():
-                cosines = np.stack(batch["unit"][usual].to_numpy()) @ centres.T
-                near[usual] = np.sort(np.argsort(-cosines, axis=1, kind="stable")[:, :near.shape[1]], axis=1)
-            near[~usual] = -1  # vectors of another length form one cell of their own
-            yield batch.assign(cells=list(near))
+            cells = [[-1]] * len(batch)  # vectors of another length form one cell of their own
+            usual = np.flatnonzero(batch["unit"].map(len) == width)
+            for start in range(0, len(usual), BLOCK):
+                some = usual[start:start + BLOCK]
+                for at, found in zip(some, cells_of(np.stack(batch["unit"].iloc[some].to_numpy()), centres, min_cosine)):
+                    cells[at] = found
+            yield batch.assign(cells=cells)
 
     assigned = stored(points.select("label", "point", "copies", "unit").mapInPandas(
         assign, "label int, point long, copies long, unit array<double>, cells array<int>").withColumn(
         "width", F.size("unit")), "vector-cells")
-    members = assigned.withColumn("cell", F.explode(F.array_distinct("cells")))
-    sizes = members.groupBy("label", "width", "cell").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    work = members.join(sizes, ["label", "width", "cell"]).withColumn(
-        "block", F.expr("pmod(xxhash64(point), blocks)")).withColumn(
-        "other", F.explode(F.expr("sequence(0L, blocks - 1)"))).select(
+    members = assigned.select("label", "width", "point", "copies", "unit", F.posexplode("cells").alias("visit", "cell"))
+    sizes = members.groupBy("label", "width", "cell").agg(
+        F.ceil(F.count_if(F.col("visit") == 0) / BLOCK).alias("homes"),
+        F.ceil(F.count_if(F.col("visit") > 0) / BLOCK).alias("visits")).where("homes > 0")
+    work = members.join(sizes, ["label", "width", "cell"]).withColumn("block", F.expr(
+        "IF(visit = 0, pmod(xxhash64(point), homes), homes + pmod(xxhash64(point), visits))")).withColumn(
+        "other", F.explode(F.expr("sequence(0L, IF(visit = 0, homes + visits, homes) - 1)"))).select(
         "label", "width", "cell", F.least("block", "other").alias("row"), F.greatest("block", "other").alias("col"),
-        "block", "point", "copies", "unit", "cells")
+        "block", "point", "copies", "unit")
 
     def compare(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        cell, row, col = key[2], key[3], key[4]
+        row, col = key[3], key[4]
         group = group.sort_values("point", ignore_index=True)
-        units, near = np.stack(group["unit"].to_numpy()), np.stack(group["cells"].to_numpy())
+        units = np.stack(group["unit"].to_numpy())
         block, copies = group["block"].to_numpy(), group["copies"].to_numpy()
         linked = units @ units.T >= min_cosine
         np.fill_diagonal(linked, False)
         if row != col:
             linked &= block[:, None] != block[None, :]
-        for earlier in np.unique(near[near < cell]):  # counted there
-            both = (near == earlier).any(axis=1)
-            linked &= ~(both[:, None] & both[None, :])
         some = linked.any(axis=1)
         return pd.DataFrame({"point": group["point"], "links": linked @ copies,
                              "root": group["point"].to_numpy()[linked_roots(linked)]})[some]

@@ -101,8 +101,17 @@ def test_vectors_equal_brute_force(spark):
     near = {i: {j for j in units if j != i and labels[i] == labels[j] and len(units[i]) == len(units[j])
                 and units[i] @ units[j] >= 0.93} for i in units}
     links, truth = sum(found[i].n_links for i in near), sum(map(len, near.values()))
-    assert all(found[i].n_links <= len(near[i]) for i in near) and links >= 0.98 * truth > 1000
+    assert all(found[i].n_links == len(near[i]) for i in near) and links == truth > 1000
     for i in (5001, 5003, 5005, 5007, 5009, 5011, 5017):
         assert (found[i].n_links, found[i].component_id, found[i].kept) == (0, i, True)
     assert found[5015].component_id == 5013 and not found[5015].kept
     assert near_vectors(table.limit(0)).collect() == []
+
+
+def test_links_across_cells_are_all_found(spark):
+    """Vectors spread evenly, so that many links cross the borders of cells."""
+    units = np.random.default_rng(8).normal(size=(3000, 5))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    table = spark.createDataFrame([(n, u.tolist(), 1) for n, u in enumerate(units)], "vec_id long, embedding array<double>, label int")
+    found = {r.vec_id: r.n_links for r in near_vectors(table, cell_size=50).collect()}
+    assert [found[n] for n in range(3000)] == ((units @ units.T >= 0.93).sum(axis=1) - 1).tolist()
