@@ -111,6 +111,7 @@ def test_outlier_model_flags_held_out_spikes(spark):
             rows.append({"id": rid, "city_name": city, "country": "X", "temperature": spike,
                          "timestamp_utc": utc(2025, 6, 20)})
     rows.append({"id": 999, "city_name": "C", "country": "X", "temperature": 80.0, "timestamp_utc": utc(2025, 6, 20)})
-    scored = {r["id"]: r["is_outlier"] for r in temperature_outlier_model(observations(spark, rows)).collect()}
+    found = {r["id"]: r for r in temperature_outlier_model(observations(spark, rows)).collect()}
+    scored = {i: r["is_outlier"] for i, r in found.items()}
     assert {i for i, flag in scored.items() if flag} == spikes
-    assert scored[999] is None
+    assert scored[999] is False and found[999]["observations"] == 1 and found[1]["observations"] == 202
