@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ["api_responses", "basic_responses", "cities_config", "default_locations",
-          "weather_data", "weather_legacy", "roster_responses", "roster_fallback"]
+          "weather_data", "weather_legacy", "roster_responses", "roster_fallback", "embeddings"]
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
