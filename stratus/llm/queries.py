@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stratus.llm import (
     bpe, line_dedup, passage_dedup, quality_classifier, quality_rules, secret_scan, simhash_dedup, source_mix,
-    vector_dedup, warc,
+    target_resampling, vector_dedup, warc,
 )
 from stratus.session import run_folder, stored
 from stratus.sources.tables import table_path
@@ -98,3 +98,9 @@ def token_digests(encoded: DataFrame) -> DataFrame:
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def documents_like_the_benchmark(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document: how much its words look like the benchmark's, and its rank among those drawn by that."""
+    scored = target_resampling.score_documents(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"))
+    return target_resampling.draw_documents(scored).select("doc_id", "n_features", "weight", "score", "rank")
