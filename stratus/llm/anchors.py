@@ -30,7 +30,7 @@ def _joined(array: str, steps: int, function: str) -> str:
 def anchors(text: str = "text") -> Column:
     """Array of (at, hash) for the anchors of the text column so named, in order.
 
-    ``at`` is the number of words before the anchor. A text with words but
+    ``at`` is the number of words before the anchor, ``hash`` has 32 bits. A text with words but
     without an anchor (it has at most 12) has one for all its words. A null
     text, and one without words, has none.
 
@@ -41,28 +41,27 @@ def anchors(text: str = "text") -> Column:
     smallest = _with("m2", _joined("pairs", 1, "least"), _with("m4", _joined("m2", 2, "least"), _joined("m4", 3, "least")))
     chosen = f"zip_with({smallest}, {_joined('pairs', 6, 'least')}, (inner, edge) -> inner = edge)"
     named = f"""transform(slice(zip_with({chosen}, {hashes}, (chosen, h) -> if(chosen, h, NULL)), 1, size(words) - {RUN - 1}),
-        (h, i) -> if(h IS NULL, NULL, named_struct('at', i, 'hash', h)))"""
-    whole = "array(named_struct('at', 0, 'hash', xxhash64(words)))"
+        (h, i) -> if(h IS NULL, NULL, named_struct('at', i, 'hash', int(shiftright(h, 32)))))"""
+    whole = "array(named_struct('at', 0, 'hash', int(shiftright(xxhash64(words), 32))))"
     return F.expr(_with("words", f"transform(regexp_extract_all(coalesce({text}, ''), '{WORD}', 0), w -> xxhash64(w))", f"""CASE
-        WHEN size(words) = 0 THEN CAST(array() AS array<struct<at: int, hash: bigint>>)
+        WHEN size(words) = 0 THEN CAST(array() AS array<struct<at: int, hash: int>>)
         WHEN size(words) < {RUN} THEN {whole}
         ELSE {_with("pairs", f"slice({_joined('words', 1, 'xxhash64')}, 1, size(words) - 1)",
                     _with("found", f"array_compact({named})", f"if(size(found) = 0, {whole}, found)"))} END"""))
 
 
 def likeness(first: str, second: str) -> Column:
-    """Share of their distinct anchors that two columns of anchors have in common, from 0 to 1.
+    """Share of their distinct hashes that two columns of anchors' hashes have in common, from 0 to 1.
 
     It is 1 where both have none, and 0 where only one has none.
     """
-    some, others = (f"array_distinct({c}.hash)" for c in (first, second))
-    return F.expr(f"""if(size({first}) + size({second}) = 0, 1D,
-        2D * size(array_intersect({first}.hash, {second}.hash)) / (size({some}) + size({others})))""")
+    return F.expr(f"""if(size({first}) + size({second}) = 0, 1D, 2D * size(array_intersect({first}, {second}))
+        / (size(array_distinct({first})) + size(array_distinct({second}))))""")
 
 
-def written(column: str) -> Column:
-    """The hashes of a column of anchors as text, 16 hexadecimal digits each."""
-    return F.expr(f"lower(array_join(transform({column}, a -> lpad(hex(a.hash), 16, '0')), ''))")
+def written(hashes: str) -> Column:
+    """A column of anchors' hashes as text, eight hexadecimal digits each."""
+    return F.expr(f"lower(array_join(transform({hashes}, h -> lpad(hex(h & 4294967295L), 8, '0')), ''))")
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:

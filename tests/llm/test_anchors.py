@@ -25,9 +25,9 @@ def plain_anchors(text: str | None) -> list[tuple[int, int]]:
     pairs = [signed(chained(list(p))) for p in zip(words, words[1:])]
     fours = [chained(list(p)) for p in zip(pairs, pairs[2:])]
     eights = [signed(chained(list(p))) for p in zip(fours, fours[4:])]
-    found = [(i, eights[i]) for i in range(len(words) - 7)
+    found = [(i, eights[i] >> 32) for i in range(len(words) - 7)
              if min(pairs[i:i + 7]) in (pairs[i], pairs[i + 6])]
-    return found or [(0, signed(chained(words)))] * bool(words)
+    return found or [(0, signed(chained(words)) >> 32)] * bool(words)
 
 
 #: Made-up texts: short and long ones, repeated words, no spaces, letters outside ASCII.
@@ -54,11 +54,10 @@ def test_likeness(spark):
     rows = [("same", words, words), ("two thirds", words, words[:200] + [f"y{i}" for i in range(100)]),
             ("other", words, [f"y{i}" for i in range(300)]), ("none", [], []), ("one", words, [])]
     texts = spark.createDataFrame([(n, " ".join(a), " ".join(b)) for n, a, b in rows], "name string, a string, b string")
-    found = dict(texts.select("name", anchors("a").alias("a"), anchors("b").alias("b")).select("name", likeness("a", "b")).collect())
+    found = dict(texts.select("name", anchors("a").hash.alias("a"), anchors("b").hash.alias("b")).select("name", likeness("a", "b")).collect())
     assert (found["same"], found["other"], found["none"], found["one"]) == (1, 0, 1, 0)
     assert 0.5 < found["two thirds"] < 0.8
 
 
-def test_written_anchors_keep_their_leading_zeros(spark):
-    row = spark.sql("SELECT array(named_struct('at', 0, 'hash', 255L), named_struct('at', 4, 'hash', -1L)) AS a")
-    assert row.select(written("a")).first()[0] == "00000000000000ff" + "f" * 16
+def test_written_hashes_keep_their_leading_zeros(spark):
+    assert spark.sql("SELECT array(255, -1) AS a").select(written("a")).first()[0] == "000000ffffffffff"
