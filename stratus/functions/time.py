@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import datetime as dt
 import zoneinfo
+from functools import cache
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Observation time: yyyy-MM-ddTHH:mm, optional :ss and fraction, optional Z or +hh:mm.
@@ -25,8 +26,11 @@ SUN_TIME_PATTERN = (
     r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?)?$"
 )
 
-#: IANA zone ids known to the time-zone database of the Python runtime.
-KNOWN_ZONES = tuple(sorted(zoneinfo.available_timezones()))
+#: IANA zone ids that the JVM lacks, each with one of the same times that it has.
+SAME_TIMES = {
+    "EST": "Etc/GMT+5", "Factory": "Etc/UTC", "GMT+0": "Etc/GMT", "GMT-0": "Etc/GMT", "HST": "Etc/GMT+10",
+    "MST": "Etc/GMT+7", "ROC": "Asia/Taipei",
+}
 
 
 # Parse formats: the wall clock with optional seconds and fraction, with or without an offset.
@@ -83,16 +87,28 @@ def sun_clock_sql(text: str) -> tuple[str, str]:
     return f"date_format({wall}, 'HH:mm:ss')", f"({wall}) IS NULL"
 
 
+@cache
+def known_zones() -> tuple[str, ...]:
+    """The IANA zone ids of the Python runtime that the JVM, which converts the times, can read too."""
+    readable = set(SparkSession.active().sparkContext._jvm.java.time.ZoneId.getAvailableZoneIds())
+    return tuple(sorted(z for z in zoneinfo.available_timezones() if SAME_TIMES.get(z, z) in readable))
+
+
 def is_known_zone(zone: Column) -> Column:
     """TRUE when ``zone`` is a known IANA zone id (NULL is unknown)."""
-    return F.coalesce(zone.isin(*KNOWN_ZONES), F.lit(False))
+    return F.coalesce(zone.isin(*known_zones()), F.lit(False))
+
+
+def readable_zone(zone: Column) -> Column:
+    """A known zone id as one that the JVM reads; other ids stay as they are."""
+    names = F.create_map(*(F.lit(x) for pair in SAME_TIMES.items() for x in pair))
+    return F.coalesce(F.try_element_at(names, zone), zone)
 
 
 def local_to_utc(ts: Column, zone: Column | str) -> Column:
     """The UTC instant whose wall clock in ``zone`` equals the naive ``ts``."""
     z = F.lit(zone) if isinstance(zone, str) else zone
-    z = F.when(z == "ROC", "Asia/Taipei").otherwise(z)  # an alias that the JVM lacks
-    return F.convert_timezone(z, F.lit("UTC"), ts).cast("timestamp")
+    return F.convert_timezone(readable_zone(z), F.lit("UTC"), ts).cast("timestamp")
 
 
 # Reference SQL (DuckDB): naive times of the observation table read in Asia/Kolkata,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratus.functions.text import iso_instant_text
-from stratus.functions.time import is_known_zone
+from stratus.functions.time import is_known_zone, readable_zone
 from stratus.operators.dashboard import filter_trailing
 from stratus.session import as_of_utc
 
@@ -139,7 +139,7 @@ def quality_utc_consistency(obs: DataFrame) -> DataFrame:
     known = is_known_zone(F.col("timezone"))
     checked = known & F.col("timestamp").isNotNull() & F.col("timestamp_utc").isNotNull()
     wall = F.when(checked, F.convert_timezone(
-        F.lit("UTC"), F.col("timezone"), F.col("timestamp_utc").cast("timestamp_ntz")))
+        F.lit("UTC"), readable_zone(F.col("timezone")), F.col("timestamp_utc").cast("timestamp_ntz")))
     return obs.groupBy("city_name", "timezone").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(checked).alias("checked"),

@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from stratus.session import as_of_utc
 
 
+#: Microseconds in a minute.
+MINUTE = 60_000_000
+
+
 def _failed():
     return F.coalesce(F.col("status") != 200, F.lit(True))
 
@@ -61,6 +65,30 @@ def poll_outages(landing: DataFrame) -> DataFrame:
     ).drop("run")
 
 
+def request_rate(landing: DataFrame) -> DataFrame:
+    """Per UTC hour: requests, refusals for too many requests (status 429), and the busiest 60 seconds.
+
+    A response_id is one request; retries count, landed copies do not. The
+    busiest minute is the largest number of requests in any 60 seconds that
+    begin with a request of the hour, and may reach into the next hour.
+
+    Requests are first summed by time, so a burst is one row. Time is then cut
+    into minutes, and each minute also gets the sums of the next one, which is
+    as far as its own 60-second spans can reach. Minutes are counted apart, so
+    no task holds a whole day, however many requests there are.
+    """
+    requests = landing.select("response_id", "fetched_at", "status").dropDuplicates(["response_id"])
+    moments = requests.groupBy(F.unix_micros("fetched_at").alias("at")).agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(F.col("status") == 429).alias("rate_limited"))
+    minute = F.floor(F.col("at") / F.lit(MINUTE))
+    seen = moments.withColumn("own", minute).withColumn("minute", F.explode(F.array("own", F.col("own") - 1)))
+    span = Window.partitionBy("minute").orderBy("at").rangeBetween(0, MINUTE - 1)
+    counted = seen.withColumn("next_minute", F.sum("requests").over(span)).where(F.col("own") == F.col("minute"))
+    return counted.groupBy(F.date_trunc("hour", F.timestamp_micros("at")).alias("hour")).agg(
+        F.sum("requests").alias("requests"), F.sum("rate_limited").alias("rate_limited"),
+        F.max("next_minute").alias("peak_minute"))
+
+
 def stale_active_locations(landing: DataFrame, locations: DataFrame, as_of,
                            max_age: dt.timedelta = dt.timedelta(hours=6)) -> DataFrame:
     """Active locations whose last successful fetch is missing or older than max_age."""
@@ -108,6 +136,18 @@ SELECT city_key, COUNT(*) AS requests,
 FROM ({_DISTINCT_FETCHES}) GROUP BY city_key
 """
 
+REQUEST_RATE_SQL = """
+WITH requests AS (SELECT DISTINCT response_id, fetched_at, status FROM api_responses),
+spans AS (
+  SELECT *, COUNT(*) OVER (ORDER BY fetched_at RANGE BETWEEN CURRENT ROW
+                           AND INTERVAL 59999999 MICROSECONDS FOLLOWING) AS in_minute
+  FROM requests
+)
+SELECT date_trunc('hour', fetched_at) AS hour, COUNT(*) AS requests,
+       COUNT_IF(COALESCE(status = 429, FALSE)) AS rate_limited, MAX(in_minute) AS peak_minute
+FROM spans GROUP BY hour
+"""
+
 POLL_OUTAGES_SQL = f"""
 WITH per_batch AS (
   SELECT city_key, batch_id, COUNT_IF(COALESCE(status = 200, FALSE)) = 0 AS failed, COUNT(*) AS requests

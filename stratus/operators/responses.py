@@ -23,7 +23,7 @@ from stratus.functions.json import (
     section_state,
 )
 from stratus.functions.codes import WEATHER_CODES, code_map_sql
-from stratus.functions.time import observation_clock_sql, sun_clock_sql
+from stratus.functions.time import is_known_zone, observation_clock_sql, readable_zone, sun_clock_sql
 
 # Measures read from the 'current' section: output column -> JSON key.
 CURRENT_MEASURES = {
@@ -52,7 +52,8 @@ DAILY_LISTS = ("sunrise", "sunset", "uv_index_max")
 def _paths(v: Column) -> list[Column]:
     """Every JSON value the transform reads, extracted once as VARIANT columns."""
     cols = [at(v, "$.current").alias("_cur"), at(v, "$.daily").alias("_day"),
-            at(v, "$.current.weather_code").alias("_code"), at(v, "$.current.time").alias("_time")]
+            at(v, "$.current.weather_code").alias("_code"), at(v, "$.current.time").alias("_time"),
+            at(v, "$.utc_offset_seconds").alias("_offset")]
     cols += [at(v, f"$.current.{key}").alias(f"_m_{out}") for out, key in CURRENT_MEASURES.items()]
     for name in DAILY_LISTS:
         cols += [at(v, f"$.daily.{name}").alias(f"_l_{name}"),
@@ -74,14 +75,18 @@ def _kinds() -> list[Column]:
 def _sun(name: str) -> tuple[Column, Column]:
     """(clock text, bad flag) for the first element of daily.sunrise / daily.sunset.
 
-    Missing, null or an empty list gives (NULL, FALSE). A null or unparsable
-    first element, or a non-empty value that is not a list, gives (NULL, TRUE).
+    Missing, null or an empty list gives (NULL, FALSE), and so does a value that
+    is not a list but as good as none: false, 0, an empty text or an empty object.
+    A null or unparsable first element, or any other value that is not a list,
+    gives (NULL, TRUE).
     """
     first_text = (f"CASE WHEN k_f_{name} = 'string' "
                   f"THEN try_variant_get(_f_{name}, '$', 'string') END")
     clock, bad = sun_clock_sql(first_text)
     listed = f"coalesce(k_l_{name} = 'array' AND n_{name} > 0, false)"
-    other = f"coalesce(k_l_{name} IN ('string', 'number', 'boolean', 'object'), false)"
+    other = (f"coalesce(CASE WHEN k_l_{name} = 'number' THEN try_variant_get(_l_{name}, '$', 'double') <> 0 "
+             f"WHEN k_l_{name} IN ('string', 'boolean', 'object') "
+             f"THEN to_json(_l_{name}) NOT IN ('\"\"', 'false', '{{}}') END, false)")
     return (
         F.expr(f"CASE WHEN {listed} THEN {clock} END"),
         F.expr(f"CASE WHEN {listed} THEN {bad} WHEN {other} THEN true ELSE false END"),
@@ -135,6 +140,11 @@ def _record_sql(as_of: dt.datetime, worker_tz: str = "UTC") -> list[str]:
     return exprs
 
 
+#: Seconds of the body's utc_offset_seconds; 0 if it is missing, not a number, or beyond any clock on Earth.
+_OFFSET_SQL = """coalesce(CASE WHEN abs(try_variant_get(_offset, '$', 'double')) <= 86400
+    AND schema_of_variant(_offset) NOT IN ('STRING', 'BOOLEAN')
+    THEN try_variant_get(_offset, '$', 'double') END, 0D)"""
+
 _REJECT_REASON_SQL = """CASE WHEN NOT ok THEN CAST(NULL AS STRING)
      WHEN current_state NOT IN ('object', 'missing') THEN 'current_null'
      WHEN daily_state NOT IN ('object', 'missing') THEN 'daily_null'
@@ -146,7 +156,8 @@ _REJECT_REASON_SQL = """CASE WHEN NOT ok THEN CAST(NULL AS STRING)
 def decode_responses(landing: DataFrame, as_of: dt.datetime, worker_tz: str = "UTC") -> DataFrame:
     """One decoded row per landed row (copies included), narrow, no shuffle.
 
-    Columns: response_id, batch_id, city_key, status, ok, current_state,
+    Columns: response_id, batch_id, city_key, status, fetched_at, ok, utc_offset
+    (the seconds by which the location's clock is ahead of UTC), current_state,
     daily_state, the record columns, sunrise_bad, sunset_bad, uv_bad,
     timestamp, timestamp_utc, time_source, type_error and reject_reason.
 
@@ -155,7 +166,7 @@ def decode_responses(landing: DataFrame, as_of: dt.datetime, worker_tz: str = "U
     of each step stays small. The later steps are written as SQL expressions,
     which also keeps the plan cheap to build.
     """
-    keys = ["response_id", "batch_id", "city_key", "status"]
+    keys = ["response_id", "batch_id", "city_key", "status", "fetched_at"]
     v = F.col("_v")
     parsed = landing.select(*keys, F.when(F.col("status") == 200, parse_body(F.col("body"))).alias("_v"))
     ok = F.coalesce((F.col("status") == 200) & is_object(v), F.lit(False))
@@ -175,7 +186,7 @@ def decode_responses(landing: DataFrame, as_of: dt.datetime, worker_tz: str = "U
         F.expr("CASE WHEN k_time = 'string' THEN try_variant_get(_time, '$', 'string') END")
         .alias("_time_text"),
     ).withColumn("_instant", F.expr(clock["_instant"]))
-    decoded = timed.selectExpr(*keys, "ok", "current_state", "daily_state",
+    decoded = timed.selectExpr(*keys, "ok", f"{_OFFSET_SQL} AS utc_offset", "current_state", "daily_state",
                                *_record_sql(as_of, worker_tz))
     return decoded.selectExpr("*", _REJECT_REASON_SQL)
 
@@ -239,10 +250,8 @@ def localize_naive_times(attached: DataFrame) -> DataFrame:
     future. This gives those rows the true instant (and its UTC wall clock);
     rows with an offset, the run clock, or an unknown zone are unchanged.
     """
-    from stratus.functions.time import is_known_zone
-
     fix = (F.col("time_source") == "naive") & is_known_zone(F.col("timezone"))
-    utc_wall = F.convert_timezone(F.col("timezone"), F.lit("UTC"), F.col("timestamp"))
+    utc_wall = F.convert_timezone(readable_zone(F.col("timezone")), F.lit("UTC"), F.col("timestamp"))
     return attached.withColumns({
         "timestamp_utc": F.when(fix, utc_wall.cast("timestamp")).otherwise(F.col("timestamp_utc")),
         "timestamp": F.when(fix, utc_wall).otherwise(F.col("timestamp")),
@@ -323,6 +332,10 @@ def _sun_sql(name: str) -> str:
     return f"""
     {kind} AS k_{name},
     CASE WHEN {kind} = 'ARRAY' THEN json_array_length(j, '$.daily.{name}') END AS n_{name},
+    CASE WHEN {kind} IN {_NUMBER_KINDS} THEN CAST(json_extract(j, '$.daily.{name}') AS DOUBLE) <> 0
+         WHEN {kind} IN ('VARCHAR', 'BOOLEAN', 'OBJECT')
+         THEN CAST(json_extract(j, '$.daily.{name}') AS VARCHAR) NOT IN ('""', 'false', '{{}}')
+         ELSE FALSE END AS other_{name},
     CASE WHEN regexp_full_match({first}, '{_SUN_TIME}')
          THEN try_strptime({_local_sql(first)}, {_LOCAL_FORMATS}) END AS t_{name}"""
 
@@ -407,11 +420,9 @@ resp AS (
     CASE WHEN k_sunrise = 'ARRAY' AND n_sunrise > 0 THEN strftime(t_sunrise, '%H:%M:%S') END AS sunrise,
     CASE WHEN k_sunset = 'ARRAY' AND n_sunset > 0 THEN strftime(t_sunset, '%H:%M:%S') END AS sunset,
     CASE WHEN k_sunrise = 'ARRAY' AND n_sunrise > 0 THEN t_sunrise IS NULL
-         WHEN k_sunrise IN ('VARCHAR', 'BOOLEAN', 'OBJECT', 'BIGINT', 'UBIGINT', 'DOUBLE') THEN TRUE
-         ELSE FALSE END AS sunrise_bad,
+         ELSE other_sunrise END AS sunrise_bad,
     CASE WHEN k_sunset = 'ARRAY' AND n_sunset > 0 THEN t_sunset IS NULL
-         WHEN k_sunset IN ('VARCHAR', 'BOOLEAN', 'OBJECT', 'BIGINT', 'UBIGINT', 'DOUBLE') THEN TRUE
-         ELSE FALSE END AS sunset_bad,
+         ELSE other_sunset END AS sunset_bad,
     CASE WHEN k_uv IS NULL THEN FALSE WHEN k_uv = 'ARRAY' AND n_uv > 0 THEN FALSE ELSE TRUE END
       AS uv_bad,
     t_local, t_offset,
@@ -451,7 +462,7 @@ resp AS (
   FROM records WHERE reject_reason IS NULL
 )"""
 
-_RECORD_SELECT = """response_id, batch_id, city_name, country, latitude, longitude, temperature,
+RECORD_SELECT_SQL = """response_id, batch_id, city_name, country, latitude, longitude, temperature,
        feels_like, humidity, pressure, windspeed, winddirection, visibility, uv_index, cloud_cover,
        weathercode, weather_description, sunrise, sunset, timezone, "timestamp", timestamp_utc"""
 
@@ -467,7 +478,7 @@ SELECT response_id, batch_id, city_key, city_name, country, latitude, longitude,
 
 TRANSFORM_OBSERVATIONS_SQL = f"""
 WITH {DECODED_RESPONSES_CTE}
-SELECT {_RECORD_SELECT}, type_error FROM records WHERE reject_reason IS NULL
+SELECT {RECORD_SELECT_SQL}, type_error FROM records WHERE reject_reason IS NULL
 """
 
 TRANSFORM_REJECTS_SQL = f"""
@@ -501,7 +512,7 @@ SELECT response_id, uv_index, uv_bad FROM records WHERE daily_state IN ('object'
 
 LOAD_OBSERVATIONS_SQL = f"""
 WITH {DECODED_RESPONSES_CTE}
-SELECT response_id AS id, {_RECORD_SELECT}, TIMESTAMP '2025-06-30 12:00:00' AS created_at
+SELECT response_id AS id, {RECORD_SELECT_SQL}, TIMESTAMP '2025-06-30 12:00:00' AS created_at
 FROM validated WHERE load_reason IS NULL
 """
 

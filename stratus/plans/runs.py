@@ -29,6 +29,7 @@ from stratus.operators import (
 from stratus.operators.maintenance import dedupe_observations
 from stratus.functions.bands import humidity_band
 from stratus.functions.time import local_to_utc
+from stratus.plans.history import rebuild_history
 from stratus.plans.hourly import IngestPaths, append_records, run_hourly_ingest
 from stratus.plans.observations import read_observations
 from stratus.schemas import LEGACY_OBSERVATION_DDL, OBSERVATION_DDL, column_names
@@ -273,6 +274,13 @@ def daily_uv_index(spark, tables_dir):
     return responses.daily_uv_index(_attached(spark, tables_dir))
 
 
+def rebuild_history_true_utc(spark, tables_dir):
+    """Write the history with true UTC times to a new table, and read it without its load columns."""
+    root = f"{run_folder(spark, 'history')}/observations"
+    rebuild_history(spark, read_table(spark, tables_dir, "api_responses"), _locations(spark, tables_dir), root, AS_OF)
+    return read_observations(spark, root).drop("id", "created_at", "dt")
+
+
 def load_observations(spark, tables_dir):
     """Append the records that pass to a new observation table, quarantine the others, and read the table."""
     paths = IngestPaths(run_folder(spark, "load"))
@@ -307,6 +315,11 @@ def fetch_reliability(spark, tables_dir):
     return reliability.fetch_reliability(read_table(spark, tables_dir, "api_responses"))
 
 
+def request_rate(spark, tables_dir):
+    pin_utc(spark)
+    return reliability.request_rate(read_table(spark, tables_dir, "api_responses"))
+
+
 def poll_outages(spark, tables_dir):
     return reliability.poll_outages(read_table(spark, tables_dir, "api_responses"))
 

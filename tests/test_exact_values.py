@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from stratus.functions.text import shortest_decimal_text
-from stratus.functions.time import is_known_zone, local_to_utc
+from stratus.functions.time import is_known_zone, known_zones, local_to_utc
 from stratus.operators.analytics import weather_analytics
 from stratus.operators.components import connected_components
 from stratus.operators.dashboard import round_half_away
 from stratus.operators.identity import location_identity_groups
+from stratus.operators.quality import quality_utc_consistency
 from stratus.operators.reports import round_half_even
 from tests.rows import config, observations, utc
 
@@ -43,6 +46,16 @@ def test_zone_that_the_jvm_lacks(spark):
     assert tuple(row) == (True, int(utc(2025, 6, 1).timestamp()))
 
 
+def test_every_known_zone_can_be_converted(spark):
+    zones = [*known_zones(), "localtime", "Mars/Base", None]
+    rows = observations(spark, [{"id": n, "city_name": "A", "country": "B", "timezone": z, "timestamp_utc": utc(2025, 6, 1),
+                                 "timestamp": dt.datetime(2025, 6, 1)} for n, z in enumerate(zones)])
+    found = {r["timezone"]: (r["checked"], r["inconsistent"], r["unknown_zone"]) for r in quality_utc_consistency(rows).collect()}
+    assert {z for z, counts in found.items() if counts[2]} == {"localtime", "Mars/Base", None}
+    assert {z: found[z] for z in ("Factory", "UTC", "EST", "ROC")} == {
+        "Factory": (1, 0, 0), "UTC": (1, 0, 0), "EST": (1, 1, 0), "ROC": (1, 1, 0)}
+
+
 def test_long_chain_of_places_is_one_group(spark):
     """Each row shares its name with the next and its coordinates with the one before."""
     rows = [(n, f"Town {(n + 1) // 2}", "X", float(n // 2 % 90), float(n // 2), "UTC", True) for n in range(1000)]

@@ -39,6 +39,16 @@ CASES = {
     "sunrise_missing": (200, with_daily(sunrise=...)),
     "sunrise_null": (200, with_daily(sunrise=None)),
     "sunrise_empty": (200, with_daily(sunrise=[])),
+    "sunrise_false": (200, with_daily(sunrise=False)),
+    "sunrise_zero": (200, with_daily(sunrise=0)),
+    "sunrise_zero_decimal": (200, with_daily(sunrise=0.0)),
+    "sunrise_no_text": (200, with_daily(sunrise="")),
+    "sunrise_no_fields": (200, with_daily(sunrise={})),
+    "sunrise_true": (200, with_daily(sunrise=True)),
+    "sunrise_number": (200, with_daily(sunrise=7)),
+    "sunrise_text": (200, with_daily(sunrise="2025-06-15T06:50")),
+    "sunrise_said_false": (200, with_daily(sunrise="false")),
+    "sunrise_fields": (200, with_daily(sunrise={"at": 1})),
     "sunrise_bad": (200, with_daily(sunrise=["bad"])),
     "sunrise_list_null": (200, with_daily(sunrise=[None])),
     "sunrise_offset": (200, with_daily(sunrise=["2025-06-15T06:50+09:00"])),
@@ -117,7 +127,8 @@ def test_empty_body_loads_with_defaults(decoded):
 @pytest.mark.parametrize("name,reason", [
     ("current_null", "current_null"), ("daily_null", "daily_null"), ("uv_empty", "bad_uv_index"),
     ("uv_null", "bad_uv_index"), ("sunrise_bad", "bad_sunrise"), ("sunrise_list_null", "bad_sunrise"),
-    ("sunset_bad", "bad_sunset"),
+    ("sunset_bad", "bad_sunset"), ("sunrise_true", "bad_sunrise"), ("sunrise_number", "bad_sunrise"),
+    ("sunrise_text", "bad_sunrise"), ("sunrise_said_false", "bad_sunrise"), ("sunrise_fields", "bad_sunrise"),
 ])
 def test_rejects(decoded, name, reason):
     ids, records, rejects, *_ = decoded
@@ -138,7 +149,8 @@ def test_uv_index(decoded):
 
 
 def test_sun_times(decoded):
-    for name in ("sunrise_missing", "sunrise_null", "sunrise_empty"):
+    for name in ("sunrise_missing", "sunrise_null", "sunrise_empty", "sunrise_false", "sunrise_zero",
+                 "sunrise_zero_decimal", "sunrise_no_text", "sunrise_no_fields"):
         assert rec(decoded, name)["sunrise"] is None
     assert rec(decoded, "sunrise_offset")["sunrise"] == "06:50:00"
     assert rec(decoded, "sunrise_space_seconds")["sunrise"] == "06:50:30"

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from stratus.functions import time as time_functions
-from stratus.plans import bootstrap, lifecycle
+from stratus.plans import bootstrap, history, lifecycle
 from stratus.plans.daily_basic import StrictReadError
 from stratus.streaming import reliability as stream_reliability
 from stratus.operators import (
@@ -71,6 +71,8 @@ CASES = {
     "data_freshness": (runs.data_freshness, quality.DATA_FRESHNESS_SQL),
     "quality_utc_consistency": (runs.quality_utc_consistency, quality.QUALITY_UTC_CONSISTENCY_SQL),
     "fetch_reliability": (runs.fetch_reliability, reliability.FETCH_RELIABILITY_SQL),
+    "request_rate": (runs.request_rate, reliability.REQUEST_RATE_SQL),
+    "rebuild_history_true_utc": (runs.rebuild_history_true_utc, history.TRUE_UTC_HISTORY_SQL),
     "poll_outages": (runs.poll_outages, reliability.POLL_OUTAGES_SQL),
     "stale_active_locations": (runs.stale_active_locations, reliability.STALE_ACTIVE_LOCATIONS_SQL),
     "parse_responses": (runs.parse_responses, responses.PARSE_RESPONSES_SQL),
