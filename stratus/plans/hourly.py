@@ -9,6 +9,7 @@ ones included, and the next run leaves them out before it reads their bodies.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -29,6 +30,9 @@ from stratus.plans.observations import append_observations, read_observations
 from stratus.schemas import struct_of
 from stratus.session import as_of_utc, pin_utc, stored
 
+#: Buckets that handled response ids are stored in.
+BUCKETS = 32
+
 QUARANTINE_DDL = (
     "response_id BIGINT, batch_id BIGINT, reason STRING, city_name STRING, country STRING, "
     "timezone STRING, quarantined_at TIMESTAMP_NTZ"
@@ -77,26 +81,42 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def new_responses(landing: DataFrame, handled: DataFrame) -> DataFrame:
+    """(response_id, batch_id) of the landed responses whose id is not in ``handled``.
+
+    ``handled`` is stored in buckets by response_id (:func:`handled_ids`), so
+    only the landed ids are shuffled, however long the history is.
+    """
+    return landing.select("response_id", "batch_id").join(handled.hint("merge"), "response_id", "left_anti").distinct()
+
+
 def unhandled(spark: SparkSession, landing: DataFrame, paths: IngestPaths) -> DataFrame:
     """The landed responses that no earlier run has handled, whatever became of them.
 
-    Only the ids of all landed responses are compared. Bodies are read for the
-    batches that hold a new response, and no others.
+    Only the ids of all landed responses are compared. A run that stopped
+    before it noted what it handled may have stored observations or quarantined
+    records: those are looked up for the batches that hold a new response.
+    Bodies too are read for these batches and no others.
     """
-    known = [read(spark, path).select("response_id") for read, path in (
-        (read_observations, paths.observations), (read_quarantine, paths.quarantine), (_read_handled, paths.handled))]
     if not any(_exists(spark, path) for path in (paths.observations, paths.quarantine, paths.handled)):
         return landing
-    new = stored(landing.select("response_id", "batch_id").distinct().join(
-        known[0].union(known[1]).union(known[2]), "response_id", "left_anti"), "new-responses")
+    new = stored(new_responses(landing, spark.table(handled_ids(spark, paths.handled))), "new-responses")
     low, high = new.agg(F.min("batch_id"), F.max("batch_id")).first()
     in_range = F.col("batch_id").isNull() if low is None else F.col("batch_id").isNull() | F.col("batch_id").between(low, high)
-    return landing.where(in_range).join(new.select("response_id").distinct(), "response_id", "left_semi")
+    written = read_observations(spark, paths.observations).where(in_range).select("response_id").union(
+        read_quarantine(spark, paths.quarantine).where(in_range).select("response_id"))
+    rest = new.select("response_id").distinct().join(written, "response_id", "left_anti")
+    return landing.where(in_range).join(rest, "response_id", "left_semi")
 
 
-def _read_handled(spark: SparkSession, path: str) -> DataFrame:
-    schema = struct_of("response_id BIGINT")
-    return spark.read.schema(schema).parquet(path) if _exists(spark, path) else spark.createDataFrame([], schema)
+def handled_ids(spark: SparkSession, path: str) -> str:
+    """Name of the table of handled response ids at ``path``, declared in this session and begun if it is new."""
+    name = f"stratus_handled_{hashlib.sha256(path.encode()).hexdigest()[:16]}"
+    location = path.replace("'", "\\'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} (response_id BIGINT) USING parquet "
+              f"CLUSTERED BY (response_id) SORTED BY (response_id) INTO {BUCKETS} BUCKETS LOCATION '{location}'")
+    spark.catalog.refreshTable(name)
+    return name
 
 
 def append_records(validated: DataFrame, paths: IngestPaths, as_of: dt.datetime,
@@ -137,7 +157,8 @@ def run_hourly_ingest(spark: SparkSession, landing: DataFrame,
     observations = read_observations(spark, paths.observations)
     run_summary(spark, observations, counts, t).write.mode("append").parquet(paths.run_summary)
     quality_report(observations, t).write.mode("append").parquet(paths.quality_report)
-    stored(fresh.select("response_id").distinct(), "handled").write.mode("append").parquet(paths.handled)
+    stored(fresh.select("response_id").distinct(), "handled").repartition(BUCKETS, "response_id").write.insertInto(
+        handled_ids(spark, paths.handled))
     return HourlyRun(
         paths=paths,
         appended=loadable(validated, t, id_offset),

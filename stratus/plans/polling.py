@@ -14,7 +14,7 @@ from stratus.plans.hourly import IngestPaths, run_hourly_ingest
 from stratus.plans.observations import read_observations
 from stratus.schemas import LANDING_DDL, column_names, struct_of
 from stratus.session import as_of_utc, pin_utc, stored
-from stratus.sources.fetch import request_urls
+from stratus.sources.fetch import next_attempt, request_urls
 
 #: A service takes (response_id, batch_id, city_key, url) and returns a landing row for each.
 Service = Callable[[DataFrame], DataFrame]
@@ -32,11 +32,10 @@ def _land(requests: DataFrame, service: Service, base_url: str, batch_id: int, p
             *column_names(LANDING_DDL))
 
     last = batch().agg(F.max("response_id")).first()[0]
-    attempt = 0 if last is None else last // 2 ** 24 - batch_id * 256 + 1
     answered = batch().where("status = 200").select(F.col("city_key").alias("answered")).distinct()
     open_requests = requests.join(answered, F.col("city_key").eqNullSafe(F.col("answered")), "left_anti")
     if not open_requests.isEmpty():
-        urls = stored(request_urls(open_requests, base_url, batch_id, attempt=attempt), "requests")
+        urls = stored(request_urls(open_requests, base_url, batch_id, attempt=next_attempt(last, batch_id)), "requests")
         service(urls).select(*column_names(LANDING_DDL)).write.mode("append").partitionBy("batch_id").parquet(path)
     return batch()
 

@@ -42,8 +42,9 @@ def http_transport(timeout: float = 30.0) -> Transport:
     return get
 
 
-def _fetch_rows(transport: Transport, threads: int):
-    def one(url: str):
+def _request(transport: Transport) -> Callable[[str], tuple]:
+    """A function that fetches one URL: (status, body, error, elapsed milliseconds, end)."""
+    def one(url: str) -> tuple:
         start = time.perf_counter()
         try:
             status, body = transport(url)
@@ -53,21 +54,36 @@ def _fetch_rows(transport: Transport, threads: int):
         elapsed = int(round((time.perf_counter() - start) * 1000))
         return status, body, error, elapsed, dt.datetime.now(dt.timezone.utc)
 
+    return one
+
+
+def _landed(requests: pd.DataFrame, results: list[tuple]) -> pd.DataFrame:
+    """Requests with their results as landing rows."""
+    out = requests[["response_id", "batch_id", "city_key", "url"]].copy()
+    out["status"] = pd.array([r[0] for r in results], dtype="Int32")
+    out["body"] = [r[1] for r in results]
+    out["error"] = [r[2] for r in results]
+    out["elapsed_ms"] = pd.array([r[3] for r in results], dtype="Int64")
+    out["fetched_at"] = pd.to_datetime([r[4] for r in results], utc=True)
+    return out
+
+
+def _fetch_rows(transport: Transport, threads: int):
+    one = _request(transport)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         with ThreadPoolExecutor(max_workers=threads) as pool:
             for pdf in batches:
-                results = list(pool.map(one, pdf["url"].tolist()))
-                out = pdf[["response_id", "batch_id", "city_key", "url"]].copy()
-                out["status"] = pd.array([r[0] for r in results], dtype="Int32")
-                out["body"] = [r[1] for r in results]
-                out["error"] = [r[2] for r in results]
-                out["elapsed_ms"] = pd.array([r[3] for r in results], dtype="Int64")
-                out["fetched_at"] = pd.to_datetime([r[4] for r in results], utc=True)
-                yield out
+                yield _landed(pdf, list(pool.map(one, pdf["url"].tolist())))
 
     return run
 
 
+def next_attempt(last_response_id: int | None, batch_id: int) -> int:
+    """The attempt after the one that ``last_response_id``, a batch's highest, belongs to; 0 for a new batch."""
+    return 0 if last_response_id is None else last_response_id // 2 ** 24 - batch_id * 256 + 1
+
+
 def request_urls(requests: DataFrame, base_url: str, batch_id: int, path: str = "path",
                  attempt: int = 0) -> DataFrame:
     """(response_id, batch_id, city_key, url) for one attempt (0 to 255) at a run of requests.
@@ -101,6 +117,32 @@ def fetch_forecasts(urls: DataFrame, transport: Transport, partitions: int = 8,
     return urls.repartition(partitions).mapInPandas(_fetch_rows(transport, threads), LANDING_DDL)
 
 
+def fetch_on_time(due: DataFrame, transport: Transport, per_minute: int, tasks: int = 8, threads: int = 8) -> DataFrame:
+    """Fetch every URL of ``due`` at its time ``send_at``, and never more than ``per_minute`` in any 60 seconds.
+
+    The allowance is shared out: each task has an equal part of it and sends
+    its requests at least so far apart, in order of ``send_at``. So a task that
+    starts late, or runs again, cannot make up time by a burst. Lazy, like
+    :func:`fetch_forecasts`.
+    """
+    tasks = min(tasks, per_minute)
+    apart, one = 60 / (per_minute // tasks), _request(transport)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        free = 0.0
+        with ThreadPoolExecutor(max_workers=threads) as pool:
+            for pdf in batches:
+                sent = []
+                for url, at in zip(pdf["url"], pdf["send_at"]):
+                    time.sleep(max(0.0, max(free, at / 1e6) - time.time()))
+                    free = time.time() + apart
+                    sent.append(pool.submit(one, url))
+                yield _landed(pdf, [answer.result() for answer in sent])
+
+    turns = due.withColumn("send_at", F.unix_micros("send_at")).repartitionById(tasks, F.pmod("place", F.lit(tasks)).cast("int"))
+    return turns.sortWithinPartitions("send_at").mapInPandas(run, LANDING_DDL)
+
+
 class FetchFailed(RuntimeError):
     """A strict fetch got a status other than 200; the responses were landed first."""
 

@@ -100,9 +100,9 @@ def test_migration_and_backfill_are_idempotent(spark, sf001, scratch):
     run_utc_migration(spark, root, LEGACY_OBSERVATION_DDL)
     once = read_current(spark, root, OBSERVATION_DDL).orderBy("id").collect()
     run_utc_migration(spark, root, OBSERVATION_DDL)
-    run_backfill(spark, root)
+    assert run_backfill(spark, root) is None  # no time is missing, so no version is written
     assert read_current(spark, root, OBSERVATION_DDL).orderBy("id").collect() == once
-    assert len(committed_versions(spark, root)) == 4
+    assert len(committed_versions(spark, root)) == 3
 
 
 def test_retention_second_run_deletes_nothing(spark, sf001, scratch):
