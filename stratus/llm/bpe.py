@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import unicodedata
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,9 @@ REMEMBERED = 600_000
 #: Tree cells that are worked on at once.
 CELLS = 1 << 21
 
+#: First UTF-8 bytes of the marks that compose with ASCII letters, U+0300 to U+036F.
+COMBINING = (b"\xcc", b"\xcd")
+
 _NONE = np.iinfo(np.int32).max
 
 
@@ -140,46 +144,55 @@ class Vocabulary:
                 found.update(zip(map(bytes.decode, some), self.merge(some)))
         return found
 
+    def plain_pieces(self, word: str) -> list[str]:
+        """Pieces of a text without white space and without added tokens."""
+        if not word.isascii():
+            word = unicodedata.normalize("NFC", word).replace("Σ", "σ")
+        return self.pieces(word.lower())
+
     def split(self, word: str) -> list[str]:
         """Pieces of a text without white space; an added token, as written, is a piece of its own."""
-        parts = self.split_added.split(word) if any(token in word for token in self.added) else [word]
         found: list[str] = []
-        for n, part in enumerate(parts):
-            if n % 2:
-                found.append(part)
-            elif part:
-                if not part.isascii():
-                    part = unicodedata.normalize("NFC", part).replace("Σ", "σ")
-                found += self.pieces(part.lower())
+        for n, part in enumerate(self.split_added.split(word) if self.split_added else [word]):
+            found += [part] if n % 2 else self.plain_pieces(part) if part else []
         return found
 
-    def _words(self, text: bytes) -> list[bytes]:
-        """The words between white space, in lower case where they are ASCII, so that fewer are new.
+    def _words(self, text: bytes) -> tuple[list[bytes], bool]:
+        """The words between white space, and whether one of them could hold an added token.
 
-        Others stay as written, since letters are composed before their case is
-        folded, and so do all words of a text that could hold an added token.
+        A-Z come in lower case, so that fewer words are new, except in a text that
+        could hold an added token. Letters are composed before their case is
+        folded, so where a text has combining marks, only its ASCII words are.
         """
         folded = text.lower()
         if any(token in folded for token in self.added_bytes):
-            return text.split()
-        if text.isascii():
-            return folded.split()
-        return [word.lower() if word.isascii() else word for word in text.split()]
+            return text.split(), True
+        if text.isascii() or not any(lead in text for lead in COMBINING):
+            return folded.split(), False
+        return [word.lower() if word.isascii() else word for word in text.split()], False
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """Token ids of each UTF-8 text.
 
         Pieces never reach across white space, so each word between white space
-        is encoded once and then remembered.
+        is encoded once and then remembered. When too many are remembered, those
+        that these texts do not have are forgotten.
         """
-        split = [self._words(text) for text in texts]
+        split, marked = [], set()
+        for text in texts:
+            words, added = self._words(text)
+            split.append(words)
+            if added:
+                marked.update(words)
+        met = set().union(*split)
         if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = {word: self.split(word.decode()) for word in set().union(*split).difference(self.known)}
+            self.known = {word: self.known[word] for word in met.intersection(self.known)}
+        new = {word: (self.split if word in marked else self.plain_pieces)(word.decode()) for word in met.difference(self.known)}
         if new:
-            merged = self.merge_all(set().union(*new.values()).difference(self.added))
+            merged = self.merge_all(set(chain.from_iterable(new.values())).difference(self.added))
             merged.update((token, np.int32(i).tobytes()) for token, i in self.added.items())
-            self.known.update((word, b"".join(map(merged.__getitem__, pieces))) for word, pieces in new.items())
+            self.known.update((word, merged[pieces[0]] if len(pieces) == 1 else b"".join(map(merged.__getitem__, pieces)))
+                              for word, pieces in new.items())
         return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in split]
 
     def decode(self, ids: np.ndarray) -> str:
