@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
 from stratus.llm.fingerprints import close_fingerprints
-from stratus.llm.line_dedup import drop_repeated_lines, edit_distance, normalised_words
+from stratus.llm.line_dedup import drop_repeated_lines, edit_distance, normalised_words, similar
 from stratus.llm.passage_dedup import merge_windows, remove_repeated_passages
 from stratus.llm.simhash_dedup import drop_near_duplicates, near_duplicate_groups
 from stratus.operators.components import connected_components
@@ -210,3 +211,19 @@ def test_short_lines_repeat_exactly_or_stay(spark):
     rows = [(1, "All rights reserved.\n\nMore", "a"), (2, "all rights reserved\n\n--\nAll right reserved", "a"), (3, "more!\n--", "a")]
     found = drop_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()
     assert {r.doc_id: r.text for r in found} == {1: rows[0][1], 2: "\n--\nAll right reserved", 3: "--"}
+
+
+def test_edit_distance_may_stop_early_but_not_wrongly():
+    random = np.random.default_rng(2)
+    for _ in range(150):
+        a = "".join(random.choice(list("ab c"), random.integers(120)))
+        b = "".join(random.choice(["", "a", " ca"]) if random.random() < 0.2 else x for x in a)
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            above, row = row, [i]
+            for j, y in enumerate(b, 1):
+                row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (x != y)))
+        exact = row[-1]
+        assert edit_distance(a, b) == edit_distance(a, b, exact) == exact
+        assert exact == 0 or edit_distance(a, b, exact - 1) > exact - 1
+        assert similar(a, b, 0.8) == (exact <= 0.2 * max(len(a), len(b)) + 1e-9)
