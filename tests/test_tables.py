@@ -50,6 +50,17 @@ def test_gauge_reads_the_newest_row_even_when_null(spark):
     assert dashboard.gauge_humidity(obs, "Nowhere").count() == 0
 
 
+def test_wide_series_has_a_column_for_each_city(spark):
+    later = T0 + dt.timedelta(hours=1)
+    rows = [(1, "A", T0, 1.0), (2, "A", T0, 2.0), (3, "B", T0, 3.0), (4, "B", later, None), (5, "A", later, 5.5), (6, "C", T0, 9.0),
+            (7, "A", None, 7.0), (8, "A", AS_OF + dt.timedelta(days=400), 8.0)]
+    obs = observations(spark, [{"id": n, "city_name": city, "country": "X", "timestamp_utc": at, "temperature": value}
+                               for n, city, at, value in rows])
+    wide = dashboard.series_wide(obs, *dashboard.default_range(AS_OF), ["B", "A", "Nowhere"])
+    assert wide.columns == ["time", "B", "A", "Nowhere"]
+    assert [tuple(r)[1:] for r in wide.collect()] == [(3.0, 2.0, None), (None, 5.5, None)]
+
+
 def test_temperature_check_bounds_and_window_edges(spark):
     temps = [-50.0, 60.0, -50.1, 60.1, None]
     obs = observations(spark, [
