@@ -72,7 +72,7 @@ def _with_copies(measured: DataFrame, plan: DataFrame, max_repeats: float) -> Da
 
 def plan_mix(docs: DataFrame, weights: list[float] = (5, 2, 1), max_repeats: float = 3,
              importance: Column | None = None, seed: int = 17) -> DataFrame:
-    """One row per source: its size, target, and up to which rank its documents get one more copy.
+    """One row per source: its size, target, and which ranks get one more copy: those up to ``cut``, and ``last``.
 
     The rank is found in two steps, so that no task sees a whole source: words
     are summed by range of ranks, and only the documents of the range in which
@@ -103,10 +103,26 @@ def plan_mix(docs: DataFrame, weights: list[float] = (5, 2, 1), max_repeats: flo
     cuts = reached.alias("e").join(last.alias("l"), F.expr("e.source <=> l.source"), "left").select(
         "e.source", F.coalesce("last_rank", F.col("at") / RANGES - 1e-12).alias("cut"))
     full = filled.groupBy("source").agg((F.max("left") > 0).alias("open"))
-    return stored(targets.alias("t").join(cuts.alias("c"), F.expr("t.source <=> c.source"), "left").join(
+    plan = stored(targets.alias("t").join(cuts.alias("c"), F.expr("t.source <=> c.source"), "left").join(
         full.alias("f"), F.expr("t.source <=> f.source"), "left").select(
         "t.source", "source_size", "importance_size", "target",
-        F.coalesce("cut", F.when(F.col("open"), F.lit(1.0)).otherwise(F.lit(-1.0))).alias("cut")), "mix-plan")
+        F.coalesce("cut", F.when(F.col("open"), F.lit(1.0)).otherwise(F.lit(-1.0))).alias("cut")), "mix-cuts")
+    return stored(_with_last(_with_copies(measured, plan, max_repeats), plan), "mix-plan")
+
+
+def _with_last(ranked: DataFrame, plan: DataFrame) -> DataFrame:
+    """``plan`` with ``last``: the rank of the document beyond the cut that fills best what is still missing.
+
+    The next document in order can be far longer than the words that its source
+    lacks. In a small source that would leave a large part of the target open.
+    """
+    copies = F.col("certain") + F.coalesce(F.col("rank") <= F.col("cut"), F.lit(False)).cast("long")
+    missing = ranked.groupBy("source").agg((F.max("target") - F.sum(F.col("size") * copies)).alias("missing"))
+    off = F.abs(F.col("size") - F.col("missing"))
+    last = ranked.alias("r").join(missing.alias("x"), F.expr("r.source <=> x.source")).where(
+        (F.col("rank") > F.col("cut")) & (off < F.col("missing"))).groupBy("r.source").agg(
+        F.min_by("rank", F.struct(off, "rank")).alias("last"))
+    return plan.alias("p").join(last.alias("l"), F.expr("p.source <=> l.source"), "left").select("p.*", "last")
 
 
 def mix_sources(docs: DataFrame, weights: list[float] = (5, 2, 1), max_repeats: float = 3,
@@ -124,7 +140,8 @@ def mix_sources(docs: DataFrame, weights: list[float] = (5, 2, 1), max_repeats:
     own = _measured(docs, importance, seed, F.struct(*docs.columns).alias("document"))
     return _with_copies(own, plan, max_repeats).select(
         "document", "size", "source_size", "target",
-        (F.col("certain") + F.coalesce(F.col("rank") <= F.col("cut"), F.lit(False)).cast("long")).alias("copies"))
+        (F.col("certain") + F.coalesce((F.col("rank") <= F.col("cut")) | (F.col("rank") == F.col("last")),
+                                       F.lit(False)).cast("long")).alias("copies"))
 
 
 def repeat_documents(docs: DataFrame, weights: list[float] = (5, 2, 1), max_repeats: float = 3) -> DataFrame:

@@ -7,7 +7,7 @@ import random
 import numpy as np
 
 from stratus.llm.secret_scan import RULES, find_secrets, spans_of, trigram_query
-from stratus.llm.source_mix import mix_sources, repeat_documents
+from stratus.llm.source_mix import _with_last, mix_sources, repeat_documents
 from stratus.llm.vector_dedup import near_vectors
 
 # All credentials in this file are made up.
@@ -82,6 +82,16 @@ def test_mix_favours_important_documents(spark):
     assert some[0] > 2 * some[1] > 0
 
 
+def test_what_a_long_document_leaves_open_goes_to_one_that_fits(spark):
+    ranked = spark.createDataFrame(
+        [(source, size, 0, rank, 0.3, 1000.0) for source in ("a", None) for size, rank in (
+            (600, 0.2), (5000, 0.4), (90, 0.5), (380, 0.6), (420, 0.7), (0, None))]
+        + [("full", 990, 0, 0.1, 0.3, 1000.0), ("full", 500, 0, 0.5, 0.3, 1000.0)],
+        "source string, size long, certain long, rank double, cut double, target double")
+    plan = ranked.select("source", "cut").distinct()
+    assert {(r["source"], r["last"]) for r in _with_last(ranked, plan).collect()} == {("a", 0.6), (None, 0.6), ("full", None)}
+
+
 def test_mix_of_nothing(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, source string")
     assert mix_sources(empty).collect() == [] and repeat_documents(empty).collect() == []
