@@ -29,9 +29,13 @@ from stratus.operators import (
 from stratus.operators.maintenance import dedupe_observations
 from stratus.functions.bands import humidity_band
 from stratus.functions.time import local_to_utc
+from stratus.plans.basic_history import append_basic_history
 from stratus.plans.history import rebuild_history
 from stratus.plans.hourly import IngestPaths, append_records, run_hourly_ingest
+from stratus.plans.measures import MEASURES, add_measures, read_wide_observations
 from stratus.plans.observations import read_observations
+from stratus.plans.places import merge_places
+from stratus.plans.recovery import recover_observations
 from stratus.schemas import LEGACY_OBSERVATION_DDL, OBSERVATION_DDL, column_names
 from stratus.session import DEFAULT_AS_OF, pin_utc, run_folder, stored
 from stratus.sources.tables import read_table, stream_table
@@ -288,6 +292,36 @@ def load_observations(spark, tables_dir):
     return read_observations(spark, paths.observations).drop("dt")
 
 
+def merge_duplicate_locations(spark, tables_dir):
+    """Write the history with one name for each place, and list its rows with their new names."""
+    history, _ = merge_places(spark, _obs(spark, tables_dir), read_table(spark, tables_dir, "cities_config"),
+                              run_folder(spark, "places"))
+    return read_current(spark, history, "id BIGINT, city_name STRING, country STRING, renamed BOOLEAN")
+
+
+def recover_lost_observations(spark, tables_dir):
+    """Append what the hourly job dropped over one unusable detail to an observation table."""
+    recovered = recover_observations(spark, read_table(spark, tables_dir, "api_responses"), _locations(spark, tables_dir),
+                                     f"{run_folder(spark, 'recovery')}/observations", AS_OF)
+    return recovered.drop("id", "created_at")
+
+
+def basic_into_main_history(spark, tables_dir):
+    """Append the basic job's responses to an observation table, each under its location's name."""
+    root = run_folder(spark, "basic-history")
+    return append_basic_history(spark, read_table(spark, tables_dir, "basic_responses"),
+                                read_table(spark, tables_dir, "cities_config"),
+                                f"{root}/observations", f"{root}/quarantine", AS_OF)
+
+
+def add_unstored_measures(spark, tables_dir):
+    """Load the observations, then widen their table by seven measures of the same responses."""
+    paths = IngestPaths(run_folder(spark, "measures"))
+    append_records(stored(_validated(spark, tables_dir), "records"), paths, AS_OF)
+    add_measures(spark, read_table(spark, tables_dir, "api_responses"), paths.observations)
+    return read_wide_observations(spark, paths.observations).select("response_id", "city_name", "timestamp_utc", *MEASURES)
+
+
 def quarantine_report(spark, tables_dir):
     """Records that the loader refuses, with the reason and their location."""
     return load.quarantine_report(_stages(spark, tables_dir), _attached(spark, tables_dir))

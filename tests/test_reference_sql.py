@@ -7,7 +7,7 @@ import os
 import pytest
 
 from stratus.functions import time as time_functions
-from stratus.plans import bootstrap, history, lifecycle
+from stratus.plans import bootstrap, history, lifecycle, measures
 from stratus.plans.daily_basic import StrictReadError
 from stratus.streaming import reliability as stream_reliability
 from stratus.operators import (
@@ -17,6 +17,7 @@ from stratus.operators import (
     identity,
     locations,
     maintenance,
+    places,
     quality,
     reliability,
     reports,
@@ -84,6 +85,8 @@ CASES = {
     "observation_timestamps": (runs.observation_timestamps, responses.OBSERVATION_TIMESTAMPS_SQL),
     "daily_uv_index": (runs.daily_uv_index, responses.DAILY_UV_INDEX_SQL),
     "load_observations": (runs.load_observations, responses.LOAD_OBSERVATIONS_SQL),
+    "merge_duplicate_locations": (runs.merge_duplicate_locations, places.RENAMED_OBSERVATIONS_SQL),
+    "add_unstored_measures": (runs.add_unstored_measures, measures.FURTHER_MEASURES_SQL),
     "load_counts": (runs.load_counts, responses.LOAD_COUNTS_SQL),
     "ingest_reconciliation": (runs.ingest_reconciliation, responses.INGEST_RECONCILIATION_SQL),
     "reject_summary": (runs.reject_summary, responses.REJECT_SUMMARY_SQL),
