@@ -9,7 +9,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from stratus.llm.fingerprints import close_fingerprints
-from stratus.llm.line_dedup import drop_repeated_lines, edit_distance, normalised_words, similar
+from stratus.llm.line_dedup import drop_repeated_lines, edit_distance, line_prints, normalised_words, similar
 from stratus.llm.passage_dedup import merge_windows, remove_repeated_passages
 from stratus.llm.simhash_dedup import drop_near_duplicates, near_duplicate_groups
 from stratus.operators.components import connected_components
@@ -227,3 +227,14 @@ def test_edit_distance_may_stop_early_but_not_wrongly():
         assert edit_distance(a, b) == edit_distance(a, b, exact) == exact
         assert exact == 0 or edit_distance(a, b, exact - 1) > exact - 1
         assert similar(a, b, 0.8) == (exact <= 0.2 * max(len(a), len(b)) + 1e-9)
+
+
+def test_line_fingerprints_do_not_depend_on_the_lines_beside_them():
+    pick = random.Random(8)
+    lines = [[b"w%d" % pick.randrange(900) for _ in range(size)] for size in (1, 5, 70_000, 40, 65_000, 600, 7)]
+    prints = line_prints(lines)
+    assert prints == [line_prints([line])[0] for line in lines] and {len(p) for p in prints} == {32}
+    assert line_prints([]) == []
+    changed = line_prints([lines[5][:300] + [b"new"] + lines[5][301:]])[0]
+    differing = [(int.from_bytes(prints[5]) ^ int.from_bytes(p)).bit_count() for p in (changed, prints[3])]
+    assert differing[0] < 20 and differing[1] > 80
