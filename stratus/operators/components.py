@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratus.session import remove_folder, run_folder
+from stratus.session import remove_folder, run_folder, shuffles_removed
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -43,7 +43,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     schema, state, turn = current.schema, None, 0
     while True:
         path = f"{root}/round-{turn}"
-        current.write.parquet(path)
+        with shuffles_removed(spark):
+            current.write.parquet(path)
         current = spark.read.schema(schema).parquet(path)
         if turn:
             remove_folder(spark, f"{root}/round-{turn - 1}")

@@ -8,7 +8,7 @@ import numpy as np
 
 from stratus.llm.secret_scan import RULES, find_secrets, spans_of, trigram_query
 from stratus.llm.source_mix import _with_last, mix_sources, repeat_documents
-from stratus.llm.vector_dedup import near_vectors
+from stratus.llm.vector_dedup import VISITS, block_links, cells_of, near_vectors, useful_centres
 
 # All credentials in this file are made up.
 PIECES = ["password = 'abcdef1'", "Token: token:abcdefg", 'API_KEY:"x+/=_.-9"', "apikey=short", "AKIA" + "ABCD1234" * 2,
@@ -125,3 +125,31 @@ def test_links_across_cells_are_all_found(spark):
     table = spark.createDataFrame([(n, u.tolist(), 1) for n, u in enumerate(units)], "vec_id long, embedding array<double>, label int")
     found = {r.vec_id: r.n_links for r in near_vectors(table, cell_size=50).collect()}
     assert [found[n] for n in range(3000)] == ((units @ units.T >= 0.93).sum(axis=1) - 1).tolist()
+
+
+def test_vectors_without_clusters_are_not_copied_to_many_cells():
+    units = np.random.default_rng(3).normal(size=(4000, 64))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    centres = useful_centres(units, 64, 0.93)
+    assert sum(len(cells) - 1 for cells in cells_of(units, centres, 0.93)) <= 1.2 * VISITS * len(units)
+    clusters = np.repeat(np.eye(64)[:40], 50, axis=0) + 0.01 * units[:2000]
+    clusters /= np.linalg.norm(clusters, axis=1, keepdims=True)
+    assert len(useful_centres(clusters, 30, 0.93)) == 30
+
+
+def test_links_of_blocks_equal_brute_force():
+    pick = np.random.default_rng(4)
+    units = pick.normal(size=(90, 4))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    copies = pick.integers(1, 5, 90)
+    for first in (90, 35):
+        linked = units @ units.T >= 0.93
+        np.fill_diagonal(linked, False)
+        if first < 90:
+            linked[:first, :first] = linked[first:, first:] = False
+        links, roots = block_links(units[:first], units[first:] if first < 90 else None, copies, 0.93)
+        assert links.tolist() == (linked @ copies).tolist()
+        reached = np.eye(90, dtype=bool) | linked
+        for _ in range(7):
+            reached = reached @ reached
+        assert roots.tolist() == reached.argmax(axis=1).tolist()
