@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
 from stratus.llm.fingerprints import close_fingerprints
-from stratus.llm.line_dedup import drop_repeated_lines, edit_distance, line_prints, normalised_words, similar
+from stratus.llm.line_dedup import (
+    drop_repeated_lines, edit_distance, line_prints, normalised_words, repeated_lines, similar, with_close_one,
+)
 from stratus.llm.passage_dedup import merge_windows, remove_repeated_passages
 from stratus.llm.simhash_dedup import drop_near_duplicates, near_duplicate_groups
 from stratus.operators.components import connected_components
+from stratus.session import checkpoint_root
 
 DOCS = "doc_id long, text string, source string"
 
@@ -238,3 +242,23 @@ def test_line_fingerprints_do_not_depend_on_the_lines_beside_them():
     changed = line_prints([lines[5][:300] + [b"new"] + lines[5][301:]])[0]
     differing = [(int.from_bytes(prints[5]) ^ int.from_bytes(p)).bit_count() for p in (changed, prints[3])]
     assert differing[0] < 20 and differing[1] > 80
+
+
+def test_lines_with_a_close_fingerprint_are_found():
+    random = np.random.default_rng(5)
+    units = np.sort(random.integers(0, 40, 600))
+    bases = random.integers(0, 1 << 63, (12, 4), dtype=np.uint64)
+    prints = bases[random.integers(12, size=600)] ^ (np.uint64(1) << random.integers(0, 63, (600, 4), dtype=np.uint64))
+    room = random.integers(3, 9, 600)
+    bits = np.bitwise_count(prints[:, None] ^ prints[None]).sum(axis=2)
+    close = (bits <= np.maximum(room[:, None], room[None])) & (units[:, None] == units[None]) & ~np.eye(600, dtype=bool)
+    assert with_close_one(units, prints, room).tolist() == close.any(axis=1).tolist()
+    assert 50 < close.any(axis=1).sum() < 550
+
+
+def test_line_dedup_leaves_only_its_result_on_disk(spark):
+    rows = [(n, f"one two three four five six\nanother line number {n} of this text", "s") for n in range(20)]
+    root = Path(checkpoint_root(spark).removeprefix("file:")) / "stratus-runs"
+    before = set(root.glob("*"))
+    repeated_lines(spark.createDataFrame(rows, DOCS))
+    assert not [p.name for p in set(root.glob("*")) - before if p.name.startswith("line-dedup") or p.name.startswith("lines")]
