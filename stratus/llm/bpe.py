@@ -16,10 +16,12 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Encoded words that a worker remembers, at most.
-REMEMBERED = 600_000
+#: Encoded words after which a worker begins to forget those that it no longer meets.
+REMEMBERED = 120_000
 #: Tree cells that are worked on at once.
-CELLS = 1 << 21
+CELLS = 1 << 18
+#: Bytes of text that are encoded at once.
+TEXT_AT_ONCE = 2_000_000
 
 #: First UTF-8 bytes of the marks that compose with ASCII letters, U+0300 to U+036F.
 COMBINING = (b"\xcc", b"\xcd")
@@ -58,6 +60,7 @@ class Vocabulary:
         self.order = np.argsort(pairs)
         self.pairs, self.merged = pairs[self.order], merged
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of each pair of adjacent tokens among the merges; the lowest is merged first."""
@@ -175,8 +178,8 @@ class Vocabulary:
         """Token ids of each UTF-8 text.
 
         Pieces never reach across white space, so each word between white space
-        is encoded once and then remembered. When too many are remembered, those
-        that these texts do not have are forgotten.
+        is encoded once and then remembered. When many are remembered, they become
+        the older ones, which are forgotten the next time unless they are met until then.
         """
         split, marked = [], set()
         for text in texts:
@@ -186,7 +189,8 @@ class Vocabulary:
                 marked.update(words)
         met = set().union(*split)
         if len(self.known) > REMEMBERED:
-            self.known = {word: self.known[word] for word in met.intersection(self.known)}
+            self.known, self.older = {}, self.known
+        self.known.update((word, self.older[word]) for word in met.difference(self.known).intersection(self.older))
         new = {word: (self.split if word in marked else self.plain_pieces)(word.decode()) for word in met.difference(self.known)}
         if new:
             merged = self.merge_all(set(chain.from_iterable(new.values())).difference(self.added))
@@ -211,7 +215,7 @@ def _vocabulary(content: str) -> Vocabulary:
     return _LOADED[key]
 
 
-def _in_small_batches(texts: pa.Array, most: int = 8_000_000):
+def _in_small_batches(texts: pa.Array, most: int = TEXT_AT_ONCE):
     """Lists of texts (null: empty) of limited total size, in order."""
     held, total = [], 0
     for text in texts:
@@ -224,33 +228,26 @@ def _in_small_batches(texts: pa.Array, most: int = 8_000_000):
 
 
 def encode(text: Column, tokenizer_file: str) -> Column:
-    """Array of the token ids of ``text``; null and empty texts have none.
+    """Struct of ``ids``, the token ids of ``text``, and ``decoded``, the text that they decode to; null is an empty text.
 
-    The tokenizer file (a megabyte or two) is read here and sent to the workers.
+    Both come from one function, as Spark would run an encoder again for a
+    decoder that reads its result. The tokenizer file (a megabyte or two) is
+    read here and sent to the workers.
     """
     shared = open(tokenizer_file, encoding="utf-8").read()
 
     def batch(texts: pa.Array) -> pa.Array:
-        vocabulary = _vocabulary(shared)
-        ids = [x for some in _in_small_batches(texts) for x in vocabulary.encode(some)]
-        ends = np.cumsum([0, *map(len, ids)])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
+        vocabulary, parts = _vocabulary(shared), []
+        for some in _in_small_batches(texts):
+            ids = vocabulary.encode(some)
+            ends = pa.array(np.cumsum([0, *map(len, ids)]), pa.int32())
+            lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
+            parts.append(pa.StructArray.from_arrays([lists, pa.array(map(vocabulary.decode, ids), pa.string())], ["ids", "decoded"]))
+        return pa.concat_arrays(parts)
 
-    return F.arrow_udf(batch, "array<int>")(text.cast("binary"))
-
-
-def decode(ids: Column, tokenizer_file: str) -> Column:
-    """Text of an array of token ids: tokens joined by spaces. Null ids give an empty text."""
-    shared = open(tokenizer_file, encoding="utf-8").read()
-
-    def batch(rows: pa.Array) -> pa.Array:
-        vocabulary = _vocabulary(shared)
-        return pa.array([vocabulary.decode(r.values.to_numpy()) if r.is_valid else "" for r in rows], pa.string())
-
-    return F.arrow_udf(batch, "string")(ids)
+    return F.arrow_udf(batch, "struct<ids: array<int>, decoded: string>")(text.cast("binary"))
 
 
 def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """(doc_id, ids, decoded) for each row of ``docs`` (doc_id, text; other columns are ignored)."""
-    return docs.select("doc_id", encode(F.col("text"), tokenizer_file).alias("ids")).withColumn(
-        "decoded", decode(F.col("ids"), tokenizer_file))
+    return docs.select("doc_id", encode(F.col("text"), tokenizer_file).alias("encoded")).select("doc_id", "encoded.*")
