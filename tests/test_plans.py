@@ -36,3 +36,14 @@ def test_latest_by_city_combines_before_the_shuffle(spark, sf001):
     plan = _plan(runs.latest_by_city(spark, sf001))
     assert "partial_max_by" in plan
     assert "Window" not in plan
+
+
+def test_each_sun_time_is_parsed_once(spark, sf001):
+    setting = "spark.sql.debug.maxToStringFields"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "1000")
+    try:
+        plan = runs.sun_times(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set(setting, before)
+    assert plan.count("HH:mm[:ss][.SSSSSS],") == 2
