@@ -7,11 +7,13 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from stratus.llm import line_dedup
 from stratus.llm.fingerprints import close_fingerprints
 from stratus.llm.line_dedup import (
-    drop_repeated_lines, edit_distance, line_prints, normalised_words, repeated_lines, similar, with_close_one,
+    drop_repeated_lines, edit_distance, line_prints, normalised_words, repeated_lines, similar, with_close_one, within,
 )
 from stratus.llm.passage_dedup import merge_windows, remove_repeated_passages
 from stratus.llm.simhash_dedup import drop_near_duplicates, near_duplicate_groups
@@ -262,3 +264,33 @@ def test_line_dedup_leaves_only_its_result_on_disk(spark):
     before = set(root.glob("*"))
     repeated_lines(spark.createDataFrame(rows, DOCS))
     assert not [p.name for p in set(root.glob("*")) - before if p.name.startswith("line-dedup") or p.name.startswith("lines")]
+
+
+def test_edit_distances_taken_together_equal_single_ones():
+    pick = random.Random(6)
+    pairs = [tuple("".join(pick.choices("ab é😀", k=pick.randrange(1, 150))) for _ in range(2)) for _ in range(150)]
+    pairs += [(a, a[:9] + "x" + a[11:]) for a, _ in pairs]
+    exact = np.array([edit_distance(a, b) for a, b in pairs])
+    assert within(pairs, exact).all() and not within(pairs, exact - 1).any()
+
+
+def test_lines_that_very_many_share_a_run_with_are_compared_in_parts(spark, monkeypatch):
+    """The lines are made up: all share three words, and every two in a row are similar."""
+    pick = random.Random(2)
+    words = ["".join(pick.choices("abcdefghijklmnop", k=7)) for _ in range(900)]
+    lines = [["common", "beginning", "everywhere", *pick.choices(words, k=9)] for _ in range(60)]
+    rows = [(2 * n + m, " ".join(line[:-1] + [words[m]]), "s") for n, line in enumerate(lines) for m in (0, 1)]
+    monkeypatch.setattr(line_dedup, "LINES_AT_ONCE", 25)
+    found = {r.doc_id for r in drop_repeated_lines(spark.createDataFrame(rows, DOCS)).collect() if r.text == ""}
+    assert found == {2 * n + 1 for n in range(60)}
+
+
+def test_word_runs_are_moved_in_packed_buckets(spark):
+    """A row for each run of each line would be most of the work, though hardly any run occurs twice."""
+    pick = random.Random(7)
+    rows = [(n, " ".join("".join(pick.choices("abcdefghijklmnop", k=7)) for _ in range(40)), "s") for n in range(300)]
+    lines = spark.createDataFrame(rows, DOCS).coalesce(1).select(
+        F.explode(line_dedup._lines(F.col("text"), 5)).alias("l")).select("l.*")
+    packed = line_dedup._packed_runs(lines, 16)
+    assert lines.select(F.sum(F.size("keys"))).first()[0] == 300 * line_dedup.RUNS
+    assert packed.count() == 16
